@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -184,19 +182,18 @@ def origin_counts(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _name_key(name: str | None) -> str | None:
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", name).casefold().split())
+def name_key(names):
+    """NFKC form, full case folding, white space runs collapsed and trimmed (Arrow-batched pandas UDF).
 
+    The function is defined inline so workers need nothing but the standard library.
+    """
 
-def _name_keys(names: pd.Series) -> pd.Series:
-    return names.map(_name_key)
+    def keys(batch: pd.Series) -> pd.Series:
+        import unicodedata as ud
 
+        return batch.map(lambda s: None if s is None else " ".join(ud.normalize("NFKC", s).casefold().split()))
 
-def name_key(names):
-    """NFKC form, full case folding, white space runs collapsed and trimmed (Arrow-batched pandas UDF)."""
-    return pandas_udf(_name_keys, "string")(names)
+    return pandas_udf(keys, "string")(names)
 
 
 def name_variants(catalog: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import catalog as C
 from quarry.operators import graph as G
-from quarry.session import pin_utc
+from quarry.plans import catalog_jobs as J
+from quarry.plans import catalog_merge as MG
+from quarry.session import new_work_dir, pin_utc
 from quarry.sources.tables import read_table
 
 LANDING = "character_landing"
@@ -83,3 +85,15 @@ def co_appearance_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def character_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.centrality(_appearances(spark, data_dir))
+
+
+def merge_character_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed run in order to a fresh target table; returns the current catalog."""
+    return MG.merge_character_updates(spark, _landing(spark, data_dir), new_work_dir(spark, "catalog"))
+
+
+def stage_characters_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the latest landed run as an Avro extract under the declared schema; returns it read back."""
+    landing = _landing(spark, data_dir)
+    run = landing.agg({"run_id": "max"}).first()[0]
+    return J.stage_characters_avro(landing, run, f"{new_work_dir(spark, 'stage')}/extract")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.operators import messages as M
 from quarry.operators import sequences as S
 from quarry.operators import telemetry as T
-from quarry.session import pin_utc
+from quarry.plans.archive import archive_readings as _archive
+from quarry.session import new_work_dir, pin_utc
 from quarry.sources.tables import read_table
 
 MESSAGES = "sensor_messages"
@@ -147,3 +148,9 @@ def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.late_readings(_readings(spark, data_dir))
+
+
+def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readings into a day-partitioned table and return it read back."""
+    work = new_work_dir(spark, "archive")
+    return _archive(spark, _messages(spark, data_dir), f"{work}/readings", f"{work}/quarantine")
