@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from quarry.schemas import CSV_FIELDS, TELEMETRY_CSV
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Quotes escaped by doubling; a quoted "" is empty text, a field missing from a short line is null.
+# The null marker is a NUL character, which exported text never holds.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
 
 
 def read_csv_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """All lines of every CSV file under ``root``: source_file, line_no and the nine text fields."""
     root_path = _strip_scheme(root).rstrip("/")
     files = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob).text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob).text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
     lines = files.select(
