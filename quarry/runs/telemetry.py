@@ -154,3 +154,31 @@ def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings into a day-partitioned table and return it read back."""
     work = new_work_dir(spark, "archive")
     return _archive(spark, _messages(spark, data_dir), f"{work}/readings", f"{work}/quarantine")
+
+
+def temp_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS coefficients of temp on co, humidity, lpg, smoke, light and motion over all readings."""
+    from quarry.operators.models import temp_regression as fit
+
+    return fit(_readings(spark, data_dir))
+
+
+def hot_reading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of hot readings with held-out AUC and accuracy."""
+    from quarry.operators.models import hot_reading_classifier as fit
+
+    return fit(_readings(spark, data_dir))
+
+
+def reading_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means operating regimes over standardised measure profiles, one cluster id per reading."""
+    from quarry.operators.models import reading_clusters as fit
+
+    return fit(_readings(spark, data_dir))
+
+
+def temp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour mean temperature per sensor from its lagged hourly means."""
+    from quarry.operators.models import temp_forecast as fit
+
+    return fit(_readings(spark, data_dir))
