@@ -74,7 +74,7 @@ def co_appearances(appearances: DataFrame, min_shared: int = 2, block_size: int
     )
 
 
-def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """Weighted PageRank on the co-appearance graph (w = shared episodes), via per-episode sums.
 
     With x_j = r_j / W_j and S_e the sum of x over episode e's cast,

@@ -5,8 +5,8 @@ time buckets (``bucket_seconds``, one hour by default) and each window runs
 per (sensor, bucket).  What a bucket needs from earlier buckets is carried in
 explicitly:
 
-* the previous reading: each bucket's last reading is placed, as a marker
-  row, at the head of the next non-empty bucket of the same sensor;
+* the previous reading: each bucket's last reading is handed to the first
+  reading of the next non-empty bucket of the same sensor;
 * running state (start of the current session or streak): each bucket's last
   flagged row is summarised per (sensor, bucket), a prefix over those small
   summaries gives the state entering each bucket, and it is joined back;
@@ -14,7 +14,10 @@ explicitly:
   into the following buckets as context rows.
 
 The summaries have one row per (sensor, bucket), so they grow with the time
-span and the number of sensors, not with the number of readings.
+span and the number of sensors, not with the number of readings.  Joins of
+rows with summaries are on (sensor, bucket), the partitioning the windows
+already produced, so only the small side moves (or adaptive execution
+broadcasts it once its measured size is small).
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timecols import utc_day, utc_hour
 from quarry.operators.telemetry import is_hot
-from quarry.session import join_small
 
 BUCKET_SECONDS = 3600
 _US = 1_000_000
@@ -46,21 +48,25 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev`` (struct of ``carry``): the row just before in (ts, tiebreak) order per key.
 
-    The result keeps a ``_b`` (bucket) column and is partitioned by (key, _b).
+    One window pass per (key, bucket) gives the previous row inside the
+    bucket and marks each bucket's last row.  Those last rows (one per
+    bucket) are shifted to the next non-empty bucket of the key and joined to
+    the bucket's first row.  The result keeps ``_b`` and stays partitioned by
+    (key, _b), so later windows and joins on (key, _b) add no exchange.
     """
     order = [ts, tiebreak]
-    fields = list(dict.fromkeys(order + carry))
-    d = df.withColumn("_b", _bucket(ts, bucket_seconds)).withColumn("_m", F.lit(False))
-    last = d.groupBy(key, "_b").agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("_last"))
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    x = (
+        df.withColumn("_b", _bucket(ts, bucket_seconds))
+        .withColumn("prev", F.lag(F.struct(*carry)).over(w))
+        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    )
     nxt = Window.partitionBy(key).orderBy("_b")
-    markers = (
-        last.select(key, F.lead("_b").over(nxt).alias("_b"), "_last")
-        .where(F.col("_b").isNotNull())
-        .select(key, "_b", *[F.col("_last")[c].alias(c) for c in fields], F.lit(True).alias("_m"))
+    carry_in = x.where("_last").select(
+        key, "_b", F.lag(F.struct(*carry)).over(nxt).alias("_in")
     )
-    both = d.unionByName(markers, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_b").orderBy(*order)
-    return both.withColumn("prev", F.lag(F.struct(*carry)).over(w)).where(~F.col("_m")).drop("_m")
+    joined = x.join(carry_in, [key, "_b"], "left")
+    return joined.withColumn("prev", F.coalesce(F.col("prev"), F.col("_in"))).drop("_in", "_last")
 
 
 def with_running_start(
@@ -77,14 +83,13 @@ def with_running_start(
     """
     d = df.withColumn("_f", flag)
     w = Window.partitionBy(key, "_b").orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
-    local = F.last(F.when(F.col("_f"), F.struct(*values)), ignorenulls=True).over(w)
-    d = d.withColumn("_local", local)
+    d = d.withColumn("_local", F.last(F.when(F.col("_f"), F.struct(*values)), ignorenulls=True).over(w))
     per_bucket = d.groupBy(key, "_b").agg(
         F.max_by(F.when(F.col("_f"), F.struct(*values)), F.when(F.col("_f"), F.struct(ts, tiebreak))).alias("_lf")
     )
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry_in = per_bucket.select(key, "_b", F.last("_lf", ignorenulls=True).over(before).alias("_in"))
-    joined = join_small(d, carry_in, [key, "_b"], "left")
+    joined = d.join(carry_in, [key, "_b"], "left")
     return joined.withColumn("start", F.coalesce(F.col("_local"), F.col("_in"))).drop("_local", "_in", "_f")
 
 
@@ -186,28 +191,33 @@ def hourly_grid_fill(readings: DataFrame) -> DataFrame:
     )
 
 
-def late_readings(readings: DataFrame, delay_seconds: int = 300, rows_per_chunk: int = 2_000_000) -> DataFrame:
+def late_readings(readings: DataFrame, delay_seconds: int = 300, seq_width: int | None = None,
+                  rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Readings whose time is more than ``delay`` behind the largest time seen before them in arrival order.
 
-    The arrival order (first_seq) is cut into value ranges of about
-    ``rows_per_chunk`` rows; a running max runs per chunk and the max of all
-    earlier chunks is joined in, so no single task sees the whole stream.
+    Arrival order (first_seq) is cut into ranges of ``seq_width`` sequence
+    numbers; a running max runs per range and the max of all earlier ranges
+    (one summary row per range) is joined in, so no task sees the whole
+    stream.  Any width gives the same result; it only sets the balance.  When
+    it is not given, it is derived from the readings' first_seq span so that
+    a range holds about ``rows_per_chunk`` readings.
     """
-    lo, hi, n = readings.agg(F.min("first_seq"), F.max("first_seq"), F.count(F.lit(1))).first()
-    if not n:
-        return readings.select(
-            "message_id", "first_seq", "sensor", "event_ts", F.lit(None).cast("long").alias("lateness_ms")
-        ).limit(0)
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
+    if seq_width is None:
+        lo, hi, n = readings.agg(F.min("first_seq"), F.max("first_seq"), F.count(F.lit(1))).first()
+        if not n:
+            return readings.select("message_id", "first_seq", "sensor", "event_ts",
+                                   F.lit(None).cast("long").alias("lateness_ms")).limit(0)
+        seq_width = max(1, math.ceil((hi - lo + 1) / max(1, math.ceil(n / rows_per_chunk))))
     d = readings.select("message_id", "first_seq", "sensor", "event_ts", "timestamp",
-                        F.floor((F.col("first_seq") - F.lit(lo)) / F.lit(width)).cast("long").alias("_c"))
-    w = Window.partitionBy("_c").orderBy("first_seq").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_local", F.max("timestamp").over(w))
-    per_chunk = d.groupBy("_c").agg(F.max("timestamp").alias("_m"))
+                        F.floor(F.col("first_seq") / F.lit(seq_width)).cast("long").alias("_c"))
+    w = Window.partitionBy("_c").orderBy("first_seq")
+    d = d.withColumn("_local", F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+        "_chunk_max", F.max("timestamp").over(Window.partitionBy("_c"))
+    )
+    per_chunk = d.groupBy("_c").agg(F.max("_chunk_max").alias("_m"))
     before = Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select("_c", F.max("_m").over(before).alias("_in"))
-    j = join_small(d, carry, "_c", "left", max_rows=chunks + 1)
+    j = d.join(carry, "_c", "left")
     high = F.greatest(F.col("_local"), F.col("_in"))
     return j.where(F.col("timestamp") < high - F.lit(delay_seconds * 1000)).select(
         "message_id", "first_seq", "sensor", "event_ts", (high - F.col("timestamp")).alias("lateness_ms")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timecols import floor_time, utc_day, utc_hour
-from quarry.session import join_small
 
 HOT_TEMP = 26.0
 
@@ -193,14 +192,16 @@ def latest_sensor_state(readings: DataFrame) -> DataFrame:
 def sensor_zscore_anomalies(readings: DataFrame, z: float = 3.0) -> DataFrame:
     """Readings more than ``z`` population standard deviations from their sensor's mean.
 
-    Per-sensor statistics come from one partial aggregation; they are joined
-    back with a size-checked broadcast (one row per sensor), so the hot sensor
-    is never gathered into one task.
+    Per-sensor statistics come from one partial aggregation (one row per
+    sensor).  Adaptive execution broadcasts them once their measured size is
+    below the broadcast threshold, so the readings are not shuffled by sensor
+    and the hot sensor is never gathered into one task; above it, the
+    sort-merge join's skewed partitions are split.
     """
     stats = readings.groupBy("sensor").agg(
         F.avg("temp").alias("mean_temp"), F.stddev_pop("temp").alias("std_temp")
     ).where(F.col("std_temp") > 0)
-    joined = join_small(readings.select("message_id", "sensor", "event_ts", "temp"), stats, "sensor")
+    joined = readings.select("message_id", "sensor", "event_ts", "temp").join(stats, "sensor")
     zc = (F.col("temp") - F.col("mean_temp")) / F.col("std_temp")
     return joined.where(F.abs(F.col("temp") - F.col("mean_temp")) > F.lit(z) * F.col("std_temp")).select(
         "message_id", "sensor", "event_ts", "temp", "mean_temp", "std_temp", zc.alias("z")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from quarry.operators import pages as P
 from quarry.plans import catalog_jobs as J
 from quarry.session import new_work_dir, pin_utc
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_for_cpu
 
 API_PAGES = "api_pages"
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
-    return read_table(spark, data_dir, API_PAGES)
+    return spread_for_cpu(read_table(spark, data_dir, API_PAGES))
 
 
 def latest_run(pages: DataFrame) -> int:

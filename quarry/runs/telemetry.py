@@ -10,14 +10,14 @@ from quarry.operators import sequences as S
 from quarry.operators import telemetry as T
 from quarry.plans.archive import archive_readings as _archive
 from quarry.session import new_work_dir, pin_utc
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_for_cpu
 
 MESSAGES = "sensor_messages"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
-    return read_table(spark, data_dir, MESSAGES)
+    return spread_for_cpu(read_table(spark, data_dir, MESSAGES))
 
 
 def _readings(spark: SparkSession, data_dir: str, keep_ordering_key: bool = False) -> DataFrame:
@@ -146,8 +146,12 @@ def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.hourly_grid_fill(_readings(spark, data_dir))
 
 
-def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.late_readings(_readings(spark, data_dir))
+def late_readings(spark: SparkSession, data_dir: str, rows_per_chunk: int = 2_000_000) -> DataFrame:
+    """Readings an event-time window would drop as late (more than 300 s behind the running max)."""
+    lo, hi, n = read_table(spark, data_dir, MESSAGES).agg(
+        F.min("delivery_seq"), F.max("delivery_seq"), F.count(F.lit(1))).first()
+    width = None if not n else max(1, -(-(hi - lo + 1) // max(1, -(-n // rows_per_chunk))))
+    return S.late_readings(_readings(spark, data_dir), seq_width=width)
 
 
 def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:

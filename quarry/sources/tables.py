@@ -20,3 +20,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer splits than the cluster has cores.
+
+    For CPU-heavy row work (payload parsing) on a small input held in one or
+    two files; a large input already has many splits and is returned as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
