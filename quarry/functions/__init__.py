@@ -2,7 +2,7 @@
 
 from quarry.functions.number_text import decimal_text_to_double, epoch_millis_from_seconds_text, truthy_flag
 from quarry.functions.payload import decode_payload, encode_reading, payload_error
-from quarry.functions.timecols import floor_time, parse_created_utc, utc_day, utc_hour
+from quarry.functions.timecols import floor_time, parse_created_utc, utc_day, utc_hour, window_label
 
 __all__ = [
     "decimal_text_to_double",
@@ -15,4 +15,5 @@ __all__ = [
     "truthy_flag",
     "utc_day",
     "utc_hour",
+    "window_label",
 ]

@@ -36,3 +36,8 @@ def parse_created_utc(c: str | Column) -> Column:
     body = F.regexp_replace(F.regexp_replace(c, "Z$", ""), "T", " ")
     parsed = F.concat(body, F.lit("Z")).try_cast("timestamp")
     return F.when(c.rlike(CREATED_TEXT), parsed)
+
+
+def window_label(start: str | Column) -> Column:
+    """Window start as UTC text ``yyyy-MM-ddTHH:mm:ss`` (the monitor's text form of a window)."""
+    return F.date_format(F.to_utc_timestamp(as_col(start), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss")

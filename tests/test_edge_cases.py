@@ -149,3 +149,10 @@ def test_csv_lines_keep_positions_quotes_and_short_lines(spark, tmp_path):
     r = rows[("a/one.csv", 2)]
     assert (r.sensor, r.co, r.light, r.temp) == ("x,y", " 0.1 ", "", "20")
     assert rows[("a/one.csv", 3)].co is None and rows[("a/one.csv", 3)].sensor == "z"
+
+
+def test_window_label_is_utc_text(spark):
+    from quarry.functions import window_label
+
+    df = spark.createDataFrame([(dt.datetime(2020, 7, 12, 0, 1, 0),)], "w timestamp")
+    assert df.select(window_label("w").alias("t")).first().t == "2020-07-12T00:01:00"

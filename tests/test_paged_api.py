@@ -1,0 +1,34 @@
+"""Paged fetching on executors with a stand-in fetcher (no network): retries, one row per attempt."""
+
+import json
+
+from pyspark.sql import functions as F
+
+from quarry.operators.pages import collect_pages, flatten_pages
+from quarry.sources.paged_api import fetch_pages
+
+
+def test_fetch_retries_and_feeds_page_selection(spark, tmp_path):
+    state = str(tmp_path)
+
+    # Made-up API: page 2 fails twice with 502, page 3 always returns 500, others succeed.
+    def fetcher(page):
+        import os
+
+        marker = f"{state}/fetch-{page}-{os.getpid()}"
+        if page == 3:
+            return 500, None
+        if page == 2:
+            n = int(open(marker).read()) if os.path.exists(marker) else 0
+            open(marker, "w").write(str(n + 1))
+            if n < 2:
+                return 502, None
+        return 200, json.dumps({"info": {}, "results": [{"id": page * 10 + i} for i in range(2)]})
+
+    log = fetch_pages(spark, 4, fetcher, run_id=1, partitions=2, retries=3, backoff_seconds=0.0).persist()
+    attempts = {r.page: r.n for r in log.groupBy("page").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert attempts[1] == 1 and attempts[4] == 1 and attempts[3] == 4 and attempts[2] >= 3
+    fetches = log.withColumn("fetch_id", F.monotonically_increasing_id())
+    chosen = collect_pages(fetches)
+    assert sorted(r.page for r in chosen.collect()) == [1, 2, 4]
+    assert flatten_pages(chosen).count() == 6
