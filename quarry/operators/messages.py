@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import decode_payload, payload_error
@@ -52,15 +52,19 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 def dedupe_readings(messages: DataFrame, keep_ordering_key: bool = False) -> DataFrame:
     """One reading per message id with a valid payload.
 
-    Repeated deliveries of a message are byte-identical, so any delivery gives
-    the content; first_seq is the earliest delivery and deliveries their count.
-    The shuffle is on message_id, which has a handful of rows per key at most.
+    Repeated deliveries of a message are byte-identical, so the earliest
+    delivery gives the content; first_seq is its delivery_seq and deliveries
+    the count.  One shuffle on message_id (a handful of rows per key at most);
+    the window keeps the earliest row without a sort-based aggregate over the
+    text columns.
     """
     checked = check_messages(messages).where(F.col("error").isNull())
     content = ["publish_ts", "sensor", "timestamp", "event_ts", "co", "humidity", "light", "lpg",
                "motion", "smoke", "temp"] + (["ordering_key"] if keep_ordering_key else [])
-    return checked.groupBy("message_id").agg(
-        F.min("delivery_seq").alias("first_seq"),
-        F.count(F.lit(1)).alias("deliveries"),
-        *[F.any_value(c).alias(c) for c in content],
+    per_message = Window.partitionBy("message_id")
+    marked = checked.withColumn("first_seq", F.min("delivery_seq").over(per_message)).withColumn(
+        "deliveries", F.count(F.lit(1)).over(per_message)
+    )
+    return marked.where(F.col("delivery_seq") == F.col("first_seq")).select(
+        "message_id", "first_seq", "deliveries", *content
     )

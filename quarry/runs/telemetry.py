@@ -9,7 +9,7 @@ from quarry.operators import messages as M
 from quarry.operators import sequences as S
 from quarry.operators import telemetry as T
 from quarry.plans.archive import archive_readings as _archive
-from quarry.session import new_work_dir, pin_utc
+from quarry.session import cut_lineage, new_work_dir, pin_utc
 from quarry.sources.tables import read_table, spread_for_cpu
 
 MESSAGES = "sensor_messages"
@@ -24,6 +24,15 @@ def _readings(spark: SparkSession, data_dir: str, keep_ordering_key: bool = Fals
     return M.dedupe_readings(_messages(spark, data_dir), keep_ordering_key)
 
 
+def _shared_readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Readings (only ``cols``) written once to the checkpoint dir, for queries that read them in several branches.
+
+    Without it each branch would scan and decode the messages again; with it
+    they read the checkpoint, which also survives the loss of an executor.
+    """
+    return cut_lineage(_readings(spark, data_dir).select(*cols))
+
+
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid deliveries decoded into typed readings (redeliveries kept)."""
     return M.decode_readings(_messages(spark, data_dir))
@@ -93,11 +102,12 @@ def latest_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.sensor_zscore_anomalies(_readings(spark, data_dir))
+    return T.sensor_zscore_anomalies(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "temp"))
 
 
 def above_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.above_window_average(_readings(spark, data_dir))
+    return T.above_window_average(
+        _shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "publish_ts", "temp"))
 
 
 def approx_distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,23 +129,23 @@ def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.reading_deltas(_readings(spark, data_dir))
+    return S.reading_deltas(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "temp"))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.reading_gaps(_readings(spark, data_dir))
+    return S.reading_gaps(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts"))
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sensor_sessions(_readings(spark, data_dir))
+    return S.sensor_sessions(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "temp"))
 
 
 def hot_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.hot_streaks(_readings(spark, data_dir))
+    return S.hot_streaks(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "temp"))
 
 
 def motion_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.motion_onsets(_readings(spark, data_dir))
+    return S.motion_onsets(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "motion"))
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +153,7 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.hourly_grid_fill(_readings(spark, data_dir))
+    return S.hourly_grid_fill(_shared_readings(spark, data_dir, "message_id", "sensor", "publish_ts", "temp"))
 
 
 def late_readings(spark: SparkSession, data_dir: str, rows_per_chunk: int = 2_000_000) -> DataFrame:
@@ -151,7 +161,8 @@ def late_readings(spark: SparkSession, data_dir: str, rows_per_chunk: int = 2_00
     lo, hi, n = read_table(spark, data_dir, MESSAGES).agg(
         F.min("delivery_seq"), F.max("delivery_seq"), F.count(F.lit(1))).first()
     width = None if not n else max(1, -(-(hi - lo + 1) // max(1, -(-n // rows_per_chunk))))
-    return S.late_readings(_readings(spark, data_dir), seq_width=width)
+    return S.late_readings(
+        _shared_readings(spark, data_dir, "message_id", "first_seq", "sensor", "event_ts", "timestamp"), seq_width=width)
 
 
 def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
