@@ -74,13 +74,16 @@ def co_appearances(appearances: DataFrame, min_shared: int = 2, block_size: int
     )
 
 
-def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
+def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Weighted PageRank on the co-appearance graph (w = shared episodes), via per-episode sums.
 
     With x_j = r_j / W_j and S_e the sum of x over episode e's cast,
     sum_j w_ij x_j = sum_{e of i} S_e - deg_i x_i, so each iteration is two
-    aggregations over the bipartite edges.  Iterates until the largest
-    relative change of a score is below ``tol``.
+    aggregations over the bipartite edges.  The walk starts from
+    (1 - d) / N + d * W_i / sum(W), the teleport mixed with the stationary
+    distribution of the plain weighted walk, which is close to the fixed
+    point; it iterates until the largest relative change of a score is below
+    ``tol``.
     """
     edges = appearances.select("episode", "id").distinct()
     sizes = edges.groupBy("episode").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2)
@@ -94,7 +97,9 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-7)
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("score"))
     n_episodes = sizes.count()
-    scores = nodes.select("id", "deg", "w", F.lit(1.0 / n).alias("r"))
+    total_w = nodes.agg(F.sum("w")).first()[0]
+    start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("w") / F.lit(float(total_w))
+    scores = nodes.select("id", "deg", "w", start.alias("r"))
     step = 0
     while True:
         x = scores.select("id", (F.col("r") / F.col("w")).alias("x"))
