@@ -20,12 +20,26 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue":
 
 def read_csv_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """All lines of every CSV file under ``root``: source_file, line_no and the nine text fields."""
-    root_path = _strip_scheme(root).rstrip("/")
     files = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob).text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
+    return _lines_of(files, root)
+
+
+def read_csv_lines_stream(spark: SparkSession, root: str, glob: str = "*.csv",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same lines as :func:`read_csv_lines`, as a stream of newly arriving export files."""
+    r = spark.readStream.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = r.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    return _lines_of(files, root)
+
+
+def _lines_of(files: DataFrame, root: str) -> DataFrame:
+    root_path = _strip_scheme(root).rstrip("/")
     lines = files.select(
         F.regexp_replace(F.col("path"), r"^.*?\Q" + root_path + r"\E/", "").alias("source_file"),
         F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line"),

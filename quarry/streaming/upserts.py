@@ -2,8 +2,9 @@
 
 * unique messages: exact first delivery per message id (smallest delivery_seq),
   with a de-duplication state table bounded by publish time;
-* window upsert: running mean and count per event-time window, late readings
-  revising their old windows, repeated deliveries counted once;
+* window upsert: running mean and count per event-time window in Spark's
+  aggregation state, late readings revising their old windows, repeated
+  deliveries dropped by watermark-bounded de-duplication state;
 * latest sensor state: Spark's keyed aggregation state keeps each sensor's
   newest reading; every micro-batch merges the changed sensors into the table.
 """
@@ -71,26 +72,30 @@ def read_unique_messages(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*_UNIQUE_COLUMNS)
 
 
-def start_window_upsert(stream: DataFrame, table: str, state: str, checkpoint: str, seconds: int = 60,
+def start_window_upsert(stream: DataFrame, table: str, checkpoint: str, seconds: int = 60,
                         time_col: str = "event_ts", horizon_seconds: int = 900, dedupe: bool = True,
                         available_now: bool = False) -> StreamingQuery:
-    """Keep (window_start, sum, count) per window in ``table``; late readings revise their window."""
-    seen = BatchSnapshots(state)
+    """Keep (window_start, sum, count) per window in ``table``; late readings revise their window.
+
+    Repeated deliveries are dropped by Spark's de-duplication state, bounded
+    by a publish-time watermark of ``horizon_seconds``; the running sum and
+    count per window live in the aggregation state (windows are never closed,
+    so nothing is dropped for lateness).  Each micro-batch emits the windows
+    it changed, with their running totals, and upserts them into the table.
+    """
+    rows = decoded_stream(stream)
+    if dedupe:
+        rows = rows.withWatermark("publish_ts", f"{horizon_seconds} seconds").dropDuplicatesWithinWatermark(
+            ["message_id"])
+    totals = rows.groupBy(floor_time(F.col(time_col), seconds).alias("window_start")).agg(
+        F.sum("temp").alias("s"), F.count(F.lit(1)).alias("n")
+    )
     windows = BatchSnapshots(table)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = new_unique_readings(batch, batch_id, seen, horizon_seconds) if dedupe else batch
-        delta = rows.groupBy(floor_time(F.col(time_col), seconds).alias("window_start")).agg(
-            F.sum("temp").alias("s"), F.count(F.lit(1)).alias("n")
-        )
-        current = windows.read(spark, before=batch_id)
-        if current is not None:
-            delta = current.unionByName(delta).groupBy("window_start").agg(F.sum("s").alias("s"),
-                                                                             F.sum("n").alias("n"))
-        windows.commit(delta, batch_id)
+        windows.commit(upsert(windows.read(batch.sparkSession, before=batch_id), batch, ["window_start"]), batch_id)
 
-    return _start(decoded_stream(stream), process, checkpoint, available_now)
+    return _start(totals, process, checkpoint, available_now, update=True)
 
 
 def read_window_table(spark: SparkSession, table: str) -> DataFrame:

@@ -156,3 +156,20 @@ def test_window_label_is_utc_text(spark):
 
     df = spark.createDataFrame([(dt.datetime(2020, 7, 12, 0, 1, 0),)], "w timestamp")
     assert df.select(window_label("w").alias("t")).first().t == "2020-07-12T00:01:00"
+
+
+def test_csv_lines_as_a_stream(spark, tmp_path):
+    from quarry.operators.csv_readings import type_readings
+    from quarry.sources.csv_exports import read_csv_lines_stream
+
+    root = tmp_path / "drop"
+    root.mkdir()
+    # Made-up export file with one good and one bad data line.
+    (root / "f.csv").write_text("ts,device,co,humidity,light,lpg,motion,smoke,temp\n"
+                                "1717372801.5,s1,0.1,50,yes,0.2,0,0.3,27\n"
+                                "bad,s1,0.1,50,yes,0.2,0,0.3,27\n", encoding="utf-8")
+    q = (type_readings(read_csv_lines_stream(spark, str(root))).writeStream.format("memory")
+         .queryName("csv_stream_test").trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.sql("SELECT * FROM csv_stream_test").collect()
+    assert [(r.line_no, r.timestamp, r.light, r.motion) for r in rows] == [(2, 1717372801500, True, False)]
