@@ -44,33 +44,74 @@ def connected_components(appearances: DataFrame) -> DataFrame:
         labels = nxt.select("id", "label")
 
 
-def co_appearances(appearances: DataFrame, min_shared: int = 2, block_size: int = 512) -> DataFrame:
+def _block_pairs(members: DataFrame, group: list[str], block_size: int) -> DataFrame:
+    """All pairs (id_a < id_b) of ids sharing a group, with no task holding more than two blocks.
+
+    ``members`` has the ``group`` columns and ``id``.  Each group is cut into
+    blocks of ``block_size`` by a hash of id; pairs come from (group, block,
+    block) keys.
+    """
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2)
+    sized = members.join(sizes.select(*group, F.ceil(F.col("_c") / F.lit(block_size)).cast("int").alias("_k")),
+                         group)
+    sized = sized.withColumn("_p", F.pmod(F.xxhash64("id"), F.col("_k")).cast("int"))
+    low = sized.select(*group, "id", "_p", F.explode(F.sequence(F.col("_p"), F.col("_k") - 1)).alias("_q"))
+    high = sized.select(*group, F.col("id").alias("id2"), F.col("_p").alias("_q"),
+                        F.explode(F.sequence(F.lit(0), F.col("_p"))).alias("_p"))
+    return low.join(high, [*group, "_p", "_q"]).where(
+        (F.col("_p") < F.col("_q")) | (F.col("id") < F.col("id2"))
+    ).select(*group, F.least("id", "id2").alias("id_a"), F.greatest("id", "id2").alias("id_b"))
+
+
+def co_appearances(appearances: DataFrame, min_shared: int = 2, heavy_cast: int = 1000,
+                   block_size: int = 512) -> DataFrame:
     """Pairs (id_a < id_b) sharing at least ``min_shared`` distinct episodes, with the shared count.
 
-    Each episode's cast is cut into blocks of ``block_size`` members; pairs
-    are produced per (episode, block, block) key, so a task never holds more
-    than two blocks however large the cast.  Pair counts are then reduced
-    with a partial aggregation.
+    Output-sensitive and exact.  Episodes with at most ``heavy_cast`` members
+    are "light": their pairs are listed directly, which costs at most
+    ``heavy_cast`` times the number of appearances.  Larger casts are "heavy"
+    and never have their pairs listed: each id keeps the sorted list of heavy
+    episodes it is in, a light pair adds the size of its two lists'
+    intersection, and pairs that share only heavy episodes come from each
+    id's pairs of heavy episodes - every pair produced there shares at least
+    two episodes, so that step produces only result pairs.
     """
     edges = appearances.select("episode", "id").distinct()
     sizes = edges.groupBy("episode").agg(F.count(F.lit(1)).alias("c"))
-    sizes = sizes.where(F.col("c") >= 2).select(
-        "episode", F.ceil(F.col("c") / F.lit(block_size)).cast("int").alias("k")
+    sized = join_small(edges, sizes, "episode")
+    light = sized.where((F.col("c") >= 2) & (F.col("c") <= heavy_cast)).select("episode", "id")
+    heavy = sized.where(F.col("c") > heavy_cast).select("episode", "id")
+
+    light_pairs = _block_pairs(light, ["episode"], block_size).groupBy("id_a", "id_b").agg(
+        F.count(F.lit(1)).alias("light_shared")
+    )
+    heavy_sets = heavy.groupBy("id").agg(F.array_sort(F.collect_list("episode")).alias("hs"))
+    hs_a = heavy_sets.select(F.col("id").alias("id_a"), F.col("hs").alias("hs_a"))
+    hs_b = heavy_sets.select(F.col("id").alias("id_b"), F.col("hs").alias("hs_b"))
+    both_heavy = F.coalesce(F.size(F.array_intersect("hs_a", "hs_b")), F.lit(0))
+
+    via_light = (light_pairs.join(hs_a, "id_a", "left").join(hs_b, "id_b", "left")
+                 .select("id_a", "id_b", (F.col("light_shared") + both_heavy).alias("shared")))
+
+    n = F.size("hs")
+    episode_pairs = F.filter(
+        F.flatten(F.transform(F.sequence(F.lit(0), n - 1),
+                              lambda i: F.transform(F.sequence(F.lit(0), n - 1),
+                                                    lambda j: F.struct(F.col("hs")[i].alias("h1"),
+                                                                       F.col("hs")[j].alias("h2"))))),
+        lambda p: p["h1"] < p["h2"],
+    )
+    per_heavy_pair = heavy_sets.where(n >= 2).select("id", F.explode(episode_pairs).alias("hp")).select(
+        F.col("hp.h1").alias("h1"), F.col("hp.h2").alias("h2"), "id"
     )
-    members = join_small(edges, sizes, "episode").withColumn(
-        "b", F.pmod(F.xxhash64("id"), F.col("k")).cast("int")
+    heavy_only = (
+        _block_pairs(per_heavy_pair, ["h1", "h2"], block_size).select("id_a", "id_b").distinct()
+        .join(light_pairs.select("id_a", "id_b"), ["id_a", "id_b"], "left_anti")
+        .join(hs_a, "id_a").join(hs_b, "id_b")
+        .select("id_a", "id_b", F.size(F.array_intersect("hs_a", "hs_b")).alias("shared"))
     )
-    low = members.select("episode", "id", F.col("b").alias("p"),
-                         F.explode(F.sequence(F.col("b"), F.col("k") - 1)).alias("q"))
-    high = members.select("episode", F.col("id").alias("id2"), F.col("b").alias("q"),
-                          F.explode(F.sequence(F.lit(0), F.col("b"))).alias("p"))
-    pairs = low.join(high, ["episode", "p", "q"]).where(
-        (F.col("p") < F.col("q")) | (F.col("id") < F.col("id2"))
-    ).select(F.least("id", "id2").alias("id_a"), F.greatest("id", "id2").alias("id_b"))
-    return (
-        pairs.groupBy("id_a", "id_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    return via_light.unionByName(heavy_only).where(F.col("shared") >= min_shared).select(
+        "id_a", "id_b", F.col("shared").cast("long").alias("shared")
     )
 
 

@@ -83,3 +83,11 @@ def test_centrality_is_the_fixed_point(spark, sf001):
     assert set(got) == set(nodes)
     assert all(math.isclose(got[i], r[i], rel_tol=1e-3) for i in nodes)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("heavy_cast", [1, 5, 30, 1000])
+def test_co_appearances_any_heavy_threshold(spark, sf001, heavy_cast):
+    from quarry.operators.graph import co_appearances
+
+    app = R.episode_appearances(spark, sf001)
+    assert_same(co_appearances(app, heavy_cast=heavy_cast, block_size=7), sf001, Q.CHARACTER_CO_APPEARANCES_SQL)
