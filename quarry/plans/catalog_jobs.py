@@ -19,7 +19,7 @@ from quarry.operators.catalog import to_table_rows
 from quarry.operators.pages import check_records, collect_pages, flatten_pages_variant, pages_to_refetch, _record_values
 from quarry.schemas import CHARACTER_AVRO_SCHEMA, CHARACTER_FIELDS, CHARACTER_TABLE_FIELDS
 from quarry.sources.avro import read_avro, write_avro
-from quarry.sources.tables import write_table
+from quarry.sources.tables import register_table, write_table
 
 
 def _with_provenance(schema_json: str) -> str:
@@ -73,12 +73,13 @@ class LoadPaths:
     quarantine: str
 
 
-def load_catalog(spark: SparkSession, extract_path: str, out: LoadPaths) -> DataFrame:
+def load_catalog(spark: SparkSession, extract_path: str, out: LoadPaths, table_name: str | None = None) -> DataFrame:
     """Replace the character table with the extract's records; returns the table read back.
 
     Columns of the extract before the twelve character fields (such as page
     and pos) are kept in front.  Records whose creation text is not an
-    existing instant go to the quarantine with their original text.
+    existing instant go to the quarantine with their original text.  With
+    ``table_name`` the folder is also registered as that catalog table.
     """
     staged = read_avro(spark, extract_path)
     lead = [c for c in staged.columns if c not in CHARACTER_FIELDS]
@@ -87,6 +88,9 @@ def load_catalog(spark: SparkSession, extract_path: str, out: LoadPaths) -> Data
     bad = rows.where(~F.col("created_ok")).select(*lead, "id", F.col("created_text").alias("created"),
                                                   F.lit("created is not a timestamp").alias("reason"))
     write_table(bad, out.quarantine)
+    if table_name:
+        register_table(spark, table_name, out.table)
+        return spark.table(table_name)
     return spark.read.parquet(out.table)
 
 

@@ -36,3 +36,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return cut_lineage(df.repartition(cores))
     return df
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet folder at ``path`` queryable as catalog table ``name`` (created if missing)."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(name)

@@ -244,3 +244,13 @@ def test_archive_rewrites_only_touched_days(spark, sf001):
     assert n_all > others
     archive_readings(spark, messages, f"{work}/t", f"{work}/q")
     assert read_archive(spark, f"{work}/t").count() == n_all
+
+
+def test_load_registers_the_table(spark, sf001):
+    landing = spark.read.parquet(f"{sf001}/character_landing.parquet")
+    work = new_work_dir(spark, "t-register")
+    J.stage_characters_avro(landing, 20240617, f"{work}/x")
+    paths = J.LoadPaths(f"{work}/table", f"{work}/q")
+    first = J.load_catalog(spark, f"{work}/x", paths, table_name="quarry_test_characters").count()
+    again = J.load_catalog(spark, f"{work}/x", paths, table_name="quarry_test_characters").count()
+    assert first == again == spark.table("quarry_test_characters").count() > 0
