@@ -265,3 +265,22 @@ def stamp_processing_time(readings: DataFrame, clock=None) -> DataFrame:
         "co", "humidity", "light", "lpg", "motion", "smoke", "temp",
         text.alias("processing_timestamp"),
     )
+
+
+def labelled_window_averages(readings: DataFrame, seconds: int = 60) -> DataFrame:
+    """Window records as the monitor emits them: avg, timestamp (window start as UTC text), count."""
+    from quarry.functions.timecols import window_label
+
+    w = tumbling_averages(readings, "publish_ts", seconds)
+    return w.select(F.col("avg_temp").alias("avg"), window_label(F.col("window_start")).alias("timestamp"),
+                    F.col("readings").alias("count"))
+
+
+def reject_reasons_by_hour(checked_messages: DataFrame) -> DataFrame:
+    """Per UTC publish hour and failed rule: rejected deliveries and distinct message ids among them."""
+    bad = checked_messages.where(F.col("error").isNotNull())
+    per_message = bad.groupBy(utc_hour(F.col("publish_ts")).alias("hour"), F.col("error").alias("reason"),
+                              "message_id").agg(F.count(F.lit(1)).alias("d"))
+    return per_message.groupBy("hour", "reason").agg(
+        F.sum("d").alias("deliveries"), F.count(F.lit(1)).alias("messages")
+    )

@@ -97,6 +97,16 @@ def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.telemetry_quality_report(M.check_messages(_messages(spark, data_dir)))
 
 
+def labelled_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's per-minute window records with the window start as UTC text."""
+    return T.labelled_window_averages(_readings(spark, data_dir))
+
+
+def reject_reasons_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries fail each payload rule, per hour of publish time."""
+    return T.reject_reasons_by_hour(M.check_messages(_messages(spark, data_dir)))
+
+
 def latest_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.latest_sensor_state(_readings(spark, data_dir))
 

@@ -232,3 +232,8 @@ STAMP_PROCESSING_TIME_SQL = _with("""
 SELECT message_id, sensor, timestamp AS event_timestamp, co, humidity, light, lpg, motion, smoke, temp,
        '2024-07-01 00:00:00' AS processing_timestamp
 FROM readings""")
+
+LABELLED_WINDOW_AVERAGES_SQL = _with("""
+SELECT avg(temp) AS avg, strftime(time_bucket(INTERVAL 60 SECOND, publish_ts::TIMESTAMP), '%Y-%m-%dT%H:%M:%S') AS timestamp,
+       count(*) AS count
+FROM readings GROUP BY time_bucket(INTERVAL 60 SECOND, publish_ts::TIMESTAMP)""")

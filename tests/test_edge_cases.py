@@ -173,3 +173,27 @@ def test_csv_lines_as_a_stream(spark, tmp_path):
     q.awaitTermination()
     rows = spark.sql("SELECT * FROM csv_stream_test").collect()
     assert [(r.line_no, r.timestamp, r.light, r.motion) for r in rows] == [(2, 1717372801500, True, False)]
+
+
+def test_latest_state_survives_restart_and_ignores_older_readings(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+
+    def msg(seq, mid, sensor, seconds, temp):
+        payload = json.dumps({**GOOD, "sensor": sensor, "temp": temp,
+                              "timestamp": int((EPOCH + dt.timedelta(seconds=seconds)).timestamp() * 1000)})
+        return (seq, mid, EPOCH + dt.timedelta(seconds=seq), sensor, bytearray(payload.encode()))
+
+    work = new_work_dir(spark, "t-latest")
+    _write_batch(spark, str(src), 0, [msg(1, 1, "a", 100, 20.0), msg(2, 2, "b", 50, 21.0)])
+    U.start_latest_sensor_state(read_message_stream(spark, str(src), max_files_per_trigger=1), f"{work}/t",
+                                f"{work}/c", available_now=True).awaitTermination()
+    # After a restart: an older late reading of a, a repeated delivery of message 1, a newer reading of b.
+    _write_batch(spark, str(src), 1, [msg(3, 4, "a", 90, 30.0), msg(4, 1, "a", 100, 20.0), msg(5, 3, "b", 60, 22.0)])
+    U.start_latest_sensor_state(read_message_stream(spark, str(src), max_files_per_trigger=1), f"{work}/t",
+                                f"{work}/c", available_now=True).awaitTermination()
+    got = {r.sensor: (r.message_id, r.temp) for r in U.read_latest_sensor_state(spark, f"{work}/t").collect()}
+    assert got == {"a": (1, 20.0), "b": (3, 22.0)}
+    batch = spark.read.parquet(str(src))
+    expected = {r.sensor: (r.message_id, r.temp) for r in T.latest_sensor_state(M.dedupe_readings(batch)).collect()}
+    assert got == expected

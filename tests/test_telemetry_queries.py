@@ -33,9 +33,17 @@ CASES = [
     ("hourly_grid_fill", (), ()),
     ("late_readings", (), ()),
     ("stamp_processing_time", (), ()),
+    ("labelled_window_averages", (), ()),
 ]
 
 
+def test_reject_reasons_partition_the_rejects(spark, sf001):
+    by_hour = R.reject_reasons_by_hour(spark, sf001)
+    total = by_hour.agg({"deliveries": "sum"}).first()[0]
+    assert total == R.message_rejects(spark, sf001).count()
+    assert by_hour.where("messages > deliveries").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,cols,ignore", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, request, folder, name, cols, ignore):
