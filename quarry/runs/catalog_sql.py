@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the catalog queries, used to test them."""
+"""Expected-result SQL (DuckDB) for the catalog queries, used to test them."""
 
 _FIELDS = ", ".join(f"'{f}': {f}" for f in
                     ["name", "status", "species", "type", "gender", "origin", "location", "image", "episode", "url",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the CSV export queries, used to test them."""
+"""Expected-result SQL (DuckDB) for the CSV export queries, used to test them."""
 
 # Finite decimal text with optional sign, fraction and exponent; single underscores between digits.
 _D = r"[0-9](_?[0-9])*"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the telemetry queries, used to test them.
+"""Expected-result SQL (DuckDB) for the telemetry queries, used to test them.
 
 Each statement restates a query's rules in plain single-node SQL over views
 named after the input tables.  They share the decoding and de-duplication

@@ -1,4 +1,4 @@
-"""Catalog queries against reference SQL, brute-force computations and graph laws."""
+"""Catalog queries against expected-result SQL, brute-force computations and graph laws."""
 
 import math
 from collections import defaultdict
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_expected_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     df = getattr(R, name)(spark, data_dir)
     cols = None

@@ -1,4 +1,4 @@
-"""CSV export queries against their reference SQL on the sf0.01 tables and the odd-rows copy."""
+"""CSV export queries against their expected-result SQL on the sf0.01 tables and the odd-rows copy."""
 
 import pytest
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,cols", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder, name, cols):
+def test_matches_expected_sql(spark, request, folder, name, cols):
     data_dir = request.getfixturevalue(folder)
     df = getattr(R, name)(spark, data_dir)
     assert_same(df, data_dir, getattr(Q, f"{name.upper()}_SQL"), cols=list(cols) or None)

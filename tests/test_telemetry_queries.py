@@ -1,4 +1,4 @@
-"""Telemetry queries against their reference SQL on the sf0.01 tables and the odd-rows copy."""
+"""Telemetry queries against their expected-result SQL on the sf0.01 tables and the odd-rows copy."""
 
 import pytest
 
@@ -46,7 +46,7 @@ def test_reject_reasons_partition_the_rejects(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,cols,ignore", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder, name, cols, ignore):
+def test_matches_expected_sql(spark, request, folder, name, cols, ignore):
     data_dir = request.getfixturevalue(folder)
     df = getattr(R, name)(spark, data_dir)
     sql = getattr(Q, f"{name.upper()}_SQL")
