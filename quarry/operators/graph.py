@@ -35,8 +35,11 @@ def connected_components(appearances: DataFrame) -> DataFrame:
         if broadcast_ok:
             ep_label = F.broadcast(ep_label)
         proposed = edges.join(ep_label, "episode").groupBy("id").agg(F.min("ep_label").alias("new"))
-        nxt = labels.join(proposed, "id").select("id", F.least("label", "new").alias("label"),
-                                                  (F.col("new") < F.col("label")).alias("moved"))
+        stepped = labels.join(proposed, "id").select("id", F.least("label", "new").alias("label"),
+                                                      (F.col("new") < F.col("label")).alias("moved"))
+        # Pointer jumping: take the label of one's label, which halves the steps along long chains.
+        jumped = stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_ll")), "label", "left")
+        nxt = jumped.select("id", F.least("label", F.coalesce("_ll", "label")).alias("label"), "moved")
         nxt = cut_lineage(nxt)
         step += 1
         if nxt.where("moved").limit(1).count() == 0:

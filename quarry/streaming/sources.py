@@ -35,3 +35,26 @@ def read_encoded_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(path)
+
+
+def from_kafka(records: DataFrame, message_id_header: str = "message_id") -> DataFrame:
+    """Kafka records (key, value, topic, partition, offset, timestamp, headers) -> the message schema.
+
+    payload is the value, publish_ts the broker timestamp, ordering_key the
+    key, message_id the 8-byte big-endian header ``message_id_header`` (else
+    a hash of topic, partition and offset), delivery_seq the offset scaled
+    by partition so it increases with arrival within a partition.  Needs
+    Spark's Kafka source on the classpath (``spark.readStream.format("kafka")``).
+    """
+    from pyspark.sql import functions as F
+
+    header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(message_id_header))
+    from_header = F.conv(F.hex(F.try_element_at(header, F.lit(1))["value"]), 16, 10).cast("long")
+    fallback = F.xxhash64("topic", "partition", "offset")
+    return records.select(
+        (F.col("offset") * F.lit(1 << 10) + F.col("partition")).alias("delivery_seq"),
+        F.coalesce(from_header, fallback).alias("message_id"),
+        F.col("timestamp").alias("publish_ts"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.col("value").alias("payload"),
+    )

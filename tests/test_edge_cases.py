@@ -197,3 +197,16 @@ def test_latest_state_survives_restart_and_ignores_older_readings(spark, tmp_pat
     batch = spark.read.parquet(str(src))
     expected = {r.sensor: (r.message_id, r.temp) for r in T.latest_sensor_state(M.dedupe_readings(batch)).collect()}
     assert got == expected
+
+
+def test_kafka_records_map_to_messages(spark):
+    from quarry.streaming.sources import from_kafka
+
+    # Made-up Kafka records: one with a message_id header, one without.
+    rows = [(b"k1", json.dumps(GOOD).encode(), "t", 0, 5, EPOCH, [("message_id", (42).to_bytes(8, "big"))]),
+            (None, json.dumps(GOOD).encode(), "t", 1, 6, EPOCH, [])]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                     "timestamp timestamp, headers array<struct<key:string,value:binary>>")
+    out = from_kafka(df).collect()
+    assert out[0].message_id == 42 and out[0].ordering_key == "k1" and out[1].ordering_key is None
+    assert M.decode_readings(from_kafka(df)).count() == 2
