@@ -3,6 +3,8 @@
 ``foreachBatch`` may run a batch again after a failure; writing snapshot N
 again from snapshot N-1 gives the same rows, so every merge is idempotent.
 A small progress table lists committed batch ids; readers take the latest.
+Snapshots written by this process that are older than the last two it
+committed are removed, so storage stays bounded while a stream runs.
 """
 
 from __future__ import annotations
@@ -10,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import remove_own_folder
+
 
 class BatchSnapshots:
+    KEEP = 2
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _version(self, batch_id: int) -> str:
         return f"{self.path}/snapshots/batch={batch_id}"
@@ -38,6 +45,10 @@ class BatchSnapshots:
         df.write.mode("overwrite").parquet(self._version(batch_id))
         spark = df.sparkSession
         spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("append").parquet(f"{self.path}/progress")
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > self.KEEP:
+            remove_own_folder(spark, self._version(self._written.pop(0)))
 
 
 def upsert(current: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -210,3 +210,14 @@ def test_kafka_records_map_to_messages(spark):
     out = from_kafka(df).collect()
     assert out[0].message_id == 42 and out[0].ordering_key == "k1" and out[1].ordering_key is None
     assert M.decode_readings(from_kafka(df)).count() == 2
+
+
+def test_snapshots_keep_only_recent_versions_of_this_run(spark, tmp_path):
+    from quarry.streaming.snapshots import BatchSnapshots
+
+    snaps = BatchSnapshots(str(tmp_path / "table"))
+    for b in range(5):
+        snaps.commit(spark.createDataFrame([(b,)], "v long"), b)
+    kept = sorted(os.listdir(tmp_path / "table" / "snapshots"))
+    assert [k for k in kept if k.startswith("batch=")] == ["batch=3", "batch=4"]
+    assert snaps.read(spark).first().v == 4 and snaps.read(spark, before=4).first().v == 3
