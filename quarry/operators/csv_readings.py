@@ -49,6 +49,11 @@ def csv_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def filter_lines(lines: DataFrame, sensor: str | None = None) -> DataFrame:
+    """Lines of one device (raw field, byte for byte), before typing, so the filter reaches the scan."""
+    return lines if sensor is None else lines.where(F.col("sensor") == F.lit(sensor))
+
+
 def filter_sensor(readings: DataFrame, sensor: str | None = None) -> DataFrame:
     """Readings of one sensor, matched byte for byte; all readings when ``sensor`` is None."""
     return readings if sensor is None else readings.where(F.col("sensor") == F.lit(sensor))

@@ -58,7 +58,12 @@ def dedupe_readings(messages: DataFrame, keep_ordering_key: bool = False) -> Dat
     the window keeps the earliest row without a sort-based aggregate over the
     text columns.
     """
-    checked = check_messages(messages).where(F.col("error").isNull())
+    return dedupe_checked(check_messages(messages), keep_ordering_key)
+
+
+def dedupe_checked(checked: DataFrame, keep_ordering_key: bool = False) -> DataFrame:
+    """:func:`dedupe_readings` on messages already passed through :func:`check_messages`."""
+    checked = checked.where(F.col("error").isNull())
     content = ["publish_ts", "sensor", "timestamp", "event_ts", "co", "humidity", "light", "lpg",
                "motion", "smoke", "temp"] + (["ordering_key"] if keep_ordering_key else [])
     per_message = Window.partitionBy("message_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.timecols import utc_day
-from quarry.operators.messages import check_messages
+from quarry.operators.messages import check_messages, dedupe_checked
 
 ARCHIVE_COLUMNS = ["message_id", "publish_ts", "day", "sensor", "event_ts", "co", "humidity", "light", "lpg",
                    "motion", "smoke", "temp"]
@@ -31,10 +31,7 @@ def archive_readings(spark: SparkSession, messages: DataFrame, table: str, quara
         utc_day(F.col("publish_ts")).alias("day"),
     )
     _overwrite_days(rejects, quarantine, files_per_day)
-    readings = checked.where(F.col("error").isNull()).groupBy("message_id").agg(
-        *[F.any_value(c).alias(c) for c in ["publish_ts", "sensor", "event_ts", "co", "humidity", "light", "lpg",
-                                            "motion", "smoke", "temp"]]
-    ).withColumn("day", utc_day(F.col("publish_ts")))
+    readings = dedupe_checked(checked).withColumn("day", utc_day(F.col("publish_ts")))
     _overwrite_days(readings.select(*ARCHIVE_COLUMNS), table, files_per_day)
     checked.unpersist()
     return read_archive(spark, table)

@@ -14,9 +14,9 @@ SENSOR_CSV = "sensor_csv"
 HOT_DEVICE = "0a:7c:31:00:be:ef"
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str, sensor: str | None = None) -> DataFrame:
     pin_utc(spark)
-    return spread_for_cpu(read_table(spark, data_dir, SENSOR_CSV))
+    return spread_for_cpu(C.filter_lines(read_table(spark, data_dir, SENSOR_CSV), sensor))
 
 
 def type_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def sensor_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.filter_sensor(C.type_readings(_lines(spark, data_dir)), HOT_DEVICE)
+    return C.type_readings(_lines(spark, data_dir, HOT_DEVICE))
 
 
 def dedupe_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
