@@ -221,3 +221,30 @@ def test_snapshots_keep_only_recent_versions_of_this_run(spark, tmp_path):
     kept = sorted(os.listdir(tmp_path / "table" / "snapshots"))
     assert [k for k in kept if k.startswith("batch=")] == ["batch=3", "batch=4"]
     assert snaps.read(spark).first().v == 4 and snaps.read(spark, before=4).first().v == 3
+
+
+def test_encode_then_decode_is_the_identity(spark):
+    import random
+
+    from quarry.functions import decode_payload, encode_reading, payload_error
+
+    rng = random.Random(11)
+    doubles = [0.0, -0.0, 5e-324, 1.7976931348623157e308, 1e-05, 18.799999237060547, 26.0, 26.000000000000004,
+               -273.15, 123456789.12345679]
+    # Made-up sensor names exercising JSON escaping.
+    names = ["aa:bb:cc", 'quote"inside', "back\\slash", "tab\tand\nnewline", "ctrl\u0001char", "Ωμέγα", " padded "]
+    rows = []
+    for i in range(300):
+        pick = [rng.choice(doubles) if rng.random() < 0.3 else rng.uniform(-1e6, 1e6) for _ in range(5)]
+        rows.append((rng.choice(names), rng.randint(-2**62, 2**62), pick[0], pick[1], rng.random() < 0.5, pick[2],
+                     rng.random() < 0.5, pick[3], pick[4]))
+    ddl = ("sensor string, timestamp long, co double, humidity double, light boolean, lpg double, motion boolean, "
+           "smoke double, temp double")
+    df = spark.createDataFrame(rows, ddl)
+    enc = df.select("*", encode_reading().alias("payload"))
+    out = enc.select(payload_error("payload").alias("e"), decode_payload("payload").alias("d"), *df.columns).collect()
+    assert all(r.e is None for r in out)
+    for r in out:
+        d = r.d.asDict()
+        for c in df.columns:
+            assert d[c] == r[c], (c, d[c], r[c])
