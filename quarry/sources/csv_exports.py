@@ -1,14 +1,16 @@
 """Exported telemetry CSV files, read with their file name and 1-based line number.
 
-Each file is read whole (one task per file, files in parallel), split into
-lines and parsed by Spark's CSV parser, so positions survive: a line keeps its
-``line_no`` and its file keeps its path relative to the export root.  Line 1 of
-every file is its header and is dropped.
+Files are scanned as text in ordinary splits, so one large file is read by
+many tasks.  Line numbers are exact: within a split, rows keep their order,
+so a row's index in its split plus the line counts of the file's earlier
+splits (a small per-split summary) gives its line.  Each line is parsed by
+Spark's CSV parser; its file keeps its path relative to the export root.
+Line 1 of every file is its header and is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.schemas import CSV_FIELDS, TELEMETRY_CSV
@@ -20,12 +22,18 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue":
 
 def read_csv_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """All lines of every CSV file under ``root``: source_file, line_no and the nine text fields."""
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob).text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    rows = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_blk"),
+                F.monotonically_increasing_id().alias("_row"), F.col("value"))
     )
-    return _lines_of(files, root)
+    splits = rows.groupBy("path", "_blk").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = rows.join(splits, ["path", "_blk"]).select(
+        "path", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), F.col("value").alias("line")
+    )
+    return _parse(numbered, root)
 
 
 def read_csv_lines_stream(spark: SparkSession, root: str, glob: str = "*.csv",
@@ -35,18 +43,19 @@ def read_csv_lines_stream(spark: SparkSession, root: str, glob: str = "*.csv",
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     files = r.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    return _lines_of(files, root)
+    lines = files.select(
+        "path",
+        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line"),
+    )
+    return _parse(lines.select("path", (F.col("pos") + 1).alias("line_no"), "line"), root)
 
 
-def _lines_of(files: DataFrame, root: str) -> DataFrame:
+def _parse(numbered: DataFrame, root: str) -> DataFrame:
+    """(path, line_no, line) -> source_file relative to ``root``, line_no and the nine CSV fields."""
     root_path = _strip_scheme(root).rstrip("/")
-    lines = files.select(
+    parsed = numbered.select(
         F.regexp_replace(F.col("path"), r"^.*?\Q" + root_path + r"\E/", "").alias("source_file"),
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line"),
-    )
-    parsed = lines.select(
-        "source_file",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
+        F.col("line_no").cast("long").alias("line_no"),
         F.from_csv(F.col("line"), TELEMETRY_CSV.simpleString(), _CSV_OPTIONS).alias("f"),
     )
     return parsed.select("source_file", "line_no", *[F.col("f")[c].alias(c) for c in CSV_FIELDS])

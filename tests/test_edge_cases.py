@@ -248,3 +248,23 @@ def test_encode_then_decode_is_the_identity(spark):
         d = r.d.asDict()
         for c in df.columns:
             assert d[c] == r[c], (c, d[c], r[c])
+
+
+def test_csv_line_numbers_survive_many_splits(spark, tmp_path):
+    root = tmp_path / "big"
+    root.mkdir()
+    # Made-up export: a header and 3,000 numbered data lines, read in ~4 KB splits.
+    body = "ts,device,co,humidity,light,lpg,motion,smoke,temp\n" + "".join(
+        f"{1717372800 + i}.5,dev{i},0.1,50,yes,0.2,0,0.3,{i}\n" for i in range(3000))
+    (root / "f.csv").write_text(body, encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_csv_lines(spark, str(root))
+        assert df.rdd.getNumPartitions() > 10
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3001
+    assert all(r.line_no == 1 for r in rows if r.ts == "ts")
+    assert all(r.line_no == int(r.temp) + 2 for r in rows if r.ts != "ts")
