@@ -22,7 +22,14 @@ CHECKPOINT_EVERY = 4
 
 
 def connected_components(appearances: DataFrame) -> DataFrame:
-    """(id, component): component is the smallest id reachable through shared episodes."""
+    """(id, component): component is the smallest id reachable through shared episodes.
+
+    Minimum-label propagation over the bipartite graph until no label moves.
+    Each step joins on id (one row per id) and on episode (per-episode labels,
+    broadcast after a size check), so a giant component never concentrates
+    in one task.  The number of steps follows the graph's diameter, which
+    shared episodes keep small.
+    """
     edges = appearances.select("episode", "id").distinct()
     edges = cut_lineage(edges)
     labels = edges.select("id").distinct().withColumn("label", F.col("id"))
@@ -35,11 +42,8 @@ def connected_components(appearances: DataFrame) -> DataFrame:
         if broadcast_ok:
             ep_label = F.broadcast(ep_label)
         proposed = edges.join(ep_label, "episode").groupBy("id").agg(F.min("ep_label").alias("new"))
-        stepped = labels.join(proposed, "id").select("id", F.least("label", "new").alias("label"),
-                                                      (F.col("new") < F.col("label")).alias("moved"))
-        # Pointer jumping: take the label of one's label, which halves the steps along long chains.
-        jumped = stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_ll")), "label", "left")
-        nxt = jumped.select("id", F.least("label", F.coalesce("_ll", "label")).alias("label"), "moved")
+        nxt = labels.join(proposed, "id").select("id", F.least("label", "new").alias("label"),
+                                                  (F.col("new") < F.col("label")).alias("moved"))
         nxt = cut_lineage(nxt)
         step += 1
         if nxt.where("moved").limit(1).count() == 0:
