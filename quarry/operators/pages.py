@@ -60,31 +60,54 @@ def _type(e: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(e, path, "variant"))
 
 
+# JSON paths whose type decides whether a record conforms.
+_TYPED_PATHS = (["$.id", "$.type", "$.episode", "$.origin", "$.location", "$.origin.name", "$.origin.url",
+                 "$.location.name", "$.location.url"] + [f"$.{f}" for f in _TEXT_FIELDS])
+
+
+def _type_name(path: str) -> str:
+    return "t_" + path[2:].replace(".", "_")
+
+
+def _with_types(df: DataFrame, element: str = "element") -> DataFrame:
+    """Add ``_types``: the JSON type of every checked path, each computed once per record."""
+    e = F.col(element)
+    return df.withColumn("_types", F.struct(*[_type(e, p).alias(_type_name(p)) for p in _TYPED_PATHS]))
+
+
 def _record_error(e: Column) -> Column:
-    """Null when the element conforms to the character schema, else the first failed rule."""
+    """Null when the element conforms to the character schema, else the first failed rule.
+
+    Reads the per-path types in ``_types`` (see :func:`_with_types`).
+    """
+
+    def t(path: str) -> Column:
+        return F.col(f"_types.{_type_name(path)}")
+
+    id_t = t("$.id")
     checks: list[tuple[Column, str]] = [
-        (~F.coalesce(F.schema_of_variant(e).startswith("OBJECT<"), F.lit(False)), "not a JSON object"),
+        (id_t.isNull() & ~F.coalesce(F.schema_of_variant(e).startswith("OBJECT<"), F.lit(False)),
+         "not a JSON object"),
+        (id_t.isNull() | (id_t == "VOID"), "missing or null id"),
+        (id_t != "BIGINT", "id is not an integer"),
     ]
-    id_t = _type(e, "$.id")
-    checks.append((id_t.isNull() | (id_t == "VOID"), "missing or null id"))
-    checks.append((id_t != "BIGINT", "id is not an integer"))
     ident = F.variant_get(e, "$.id", "bigint")
     checks.append(((ident < _INT32_MIN) | (ident > _INT32_MAX), "id outside 32-bit range"))
     for f in _TEXT_FIELDS:
-        t = _type(e, f"$.{f}")
-        checks.append((t.isNull() | (t == "VOID"), f"missing or null {f}"))
-        checks.append((t != "STRING", f"{f} is not a string"))
-    type_t = _type(e, "$.type")
+        ft = t(f"$.{f}")
+        checks.append((ft.isNull() | (ft == "VOID"), f"missing or null {f}"))
+        checks.append((ft != "STRING", f"{f} is not a string"))
+    type_t = t("$.type")
     checks.append((type_t.isNotNull() & ~type_t.isin("STRING", "VOID"), "type is not a string"))
     for place in ["origin", "location"]:
-        pt = _type(e, f"$.{place}")
+        pt = t(f"$.{place}")
         checks.append((pt.isNull() | (pt == "VOID"), f"missing or null {place}"))
         checks.append((~pt.startswith("OBJECT<"), f"{place} is not an object"))
         for f in ["name", "url"]:
-            t = _type(e, f"$.{place}.{f}")
-            checks.append((t.isNull() | (t == "VOID"), f"missing or null {place}.{f}"))
-            checks.append((t != "STRING", f"{place}.{f} is not a string"))
-    ep_t = _type(e, "$.episode")
+            ft = t(f"$.{place}.{f}")
+            checks.append((ft.isNull() | (ft == "VOID"), f"missing or null {place}.{f}"))
+            checks.append((ft != "STRING", f"{place}.{f} is not a string"))
+    ep_t = t("$.episode")
     checks.append((ep_t.isNull() | (ep_t == "VOID"), "missing or null episode"))
     checks.append((~ep_t.isin("ARRAY<STRING>", "ARRAY<VOID>"), "episode is not a list of strings"))
     episodes = F.variant_get(e, "$.episode", "array<string>")
@@ -116,7 +139,7 @@ def _record_values(e: Column) -> list[Column]:
 
 def check_records(flat: DataFrame) -> DataFrame:
     """Flattened elements with ``error`` (null when the element conforms)."""
-    return flat.withColumn("error", _record_error(F.col("element")))
+    return _with_types(flat).withColumn("error", _record_error(F.col("element"))).drop("_types")
 
 
 def conform_characters(flat: DataFrame) -> DataFrame:
