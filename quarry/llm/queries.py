@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, secrets, source_mix
+from quarry.llm import exact_dedup, kneser_ney, pieces, secrets, source_mix
 from quarry.sources.tables import read_table
 
 
@@ -21,3 +23,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets."""
     return secrets.secret_report(secrets.scan_secrets(read_table(spark, data_dir, "documents")))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids of the SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return pieces.encode_texts(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line statistics of each document, and whether the quality rules keep it."""
+    return kneser_ney.check_quality(read_table(spark, data_dir, "documents")).drop("row_no")

@@ -63,7 +63,9 @@ def plan_slots(targets: DataFrame, block_words: int, shard_slots: int) -> DataFr
     counts = targets.where("source_size > 0").select("source_no", blocks.alias("blocks"), (whole * blocks + part).alias("slots")).where("slots > 0")
     numbering = Window.orderBy("source_no")
     counts = counts.withColumn("first", F.sum("slots").over(numbering) - F.col("slots")).withColumn("all", F.sum("slots").over(Window.partitionBy()))
-    chunks = counts.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_A_CHUNK)))).repartition(F.col("source_no"), F.col("chunk"))
+    chunks = counts.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_A_CHUNK))))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a stated number, as adaptive execution would join these few small rows into one task
+    chunks = chunks.repartition(tasks, "source_no", "chunk")
     last = F.least(F.col("slots"), (F.col("chunk") + 1) * SLOTS_A_CHUNK) - 1
     slots = chunks.withColumn("n", F.explode(F.sequence(F.col("chunk") * SLOTS_A_CHUNK, last)))
     place = permuted(F.col("first") + F.col("n"), F.col("all"), F.lit("shards"))
