@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, kneser_ney, pieces, secrets, source_mix
+from quarry.llm import exact_dedup, kneser_ney, pieces, ppm, secrets, source_mix
 from quarry.sources.tables import read_table
 
 
@@ -33,3 +33,8 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and line statistics of each document, and whether the quality rules keep it."""
     return kneser_ney.check_quality(read_table(spark, data_dir, "documents")).drop("row_no")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of each document by a byte-context model and by word frequency."""
+    return ppm.score_texts(read_table(spark, data_dir, "documents"))
