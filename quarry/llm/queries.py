@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, kneser_ney, pieces, ppm, secrets, source_mix
+from quarry.llm import exact_dedup, kneser_ney, main_text, near_dedup, pieces, ppm, secrets, source_mix
 from quarry.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with sources weighted 5, 2, 1 in turn takes."""
-    return source_mix.mix_sources(read_table(spark, data_dir, "documents"))
+    return source_mix.mix_sources(read_table(spark, data_dir, "documents")).drop("row_no")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of each document by a byte-context model and by word frequency."""
     return ppm.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).drop("row_no", "group")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))

@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
                 block_words: int = 256, shard_slots: int = 4096) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns doc_id, size, source_size, target, taken for every row; a null text
+    Returns row_no (position in the input), doc_id, size, source_size, target, taken for every row; a null text
     has size 0, a null source is a source of its own.  ``taken`` counts repeats
     and is at most ``max_passes`` times the size.  Rows that repeat a doc_id are
     documents of their own.
@@ -109,4 +109,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
     pieces = laid.where("size > 0").select("row_no", "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     overlap = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
     taken = pieces.join(used, ["source_no", "block"]).groupBy("row_no").agg(F.sum(overlap * F.col("times")).alias("taken"))
-    return laid.join(taken, "row_no", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return laid.join(taken, "row_no", "left").select("row_no", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def whole_copies(mix: DataFrame) -> DataFrame:
+    """row_no of each document as often as the mix takes it whole.
+
+    A share of a document counts as a copy with that probability, by a hash, so
+    the words of a source stay near its target.  Documents without words stay out.
+    """
+    chance = F.pmod(F.xxhash64("doc_id", "size", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
+    return mix.where("size > 0").withColumn("copies", copies).where("copies > 0").select("row_no", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
