@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, kneser_ney, main_text, near_dedup, pieces, ppm, secrets, source_mix
+from quarry.llm import exact_dedup, kneser_ney, main_text, near_dedup, pieces, ppm, repeats, secrets, source_mix
 from quarry.sources.tables import read_table
 
 
@@ -48,3 +49,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur elsewhere, and a digest of the others."""
+    cut = repeats.cut_repeated_words(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier passage, and a digest of the others."""
+    cut = repeats.cut_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
