@@ -106,12 +106,9 @@ def _sets(rows: DataFrame, width: int) -> DataFrame:
     return rows.select("row_no", "text").mapInPandas(make, "row_no long, shingles array<long>")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of row_no whose sets reach the similarity."""
-    pairs = cut_lineage(pairs)
-    rows = pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct()
-    sets = cut_lineage(_sets(texts.join(rows, "row_no", "left_semi"), width))
-    left, right = (sets.select(F.col("row_no").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of digests whose sets reach the similarity."""
+    left, right = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
@@ -125,13 +122,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     their sets have a Jaccard similarity of at least ``percent`` hundredths.
     Words and shingles are told apart by 64-bit hashes.
 
-    Rows with equal sets are one class, which its first row represents in the
-    join.  Of the rows that share a signature, each is first compared with the
+    Rows with equal sets are one class, known by the digest of its set.  Of the classes that share a signature, each is first compared with the
     first of them; what this leaves in different groups is then compared pair
     by pair, so no link between groups is lost.
 
     Returns row_no, doc_id, n_shingles, component_id (the smallest doc_id in the
-    group; a row without links has its own) and group (a row_no that stands for it).
+    group; a row without links has its own) and group (a number that stands for it; null without words).
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), ascii_lower(whole_text()).alias("text"))
 
@@ -143,34 +139,42 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
                 n = len(every[some])
                 yield part.iloc[some][["row_no", "doc_id"]].assign(n_shingles=np.bincount(text, minlength=n), digest=totals(mix(shingle), text, n).view(np.int64))
 
-    rows = cut_lineage(texts.mapInPandas(summarise, "row_no long, doc_id long, n_shingles long, digest long"))
-    classes = cut_lineage(rows.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("row_no").alias("class"), F.min("doc_id").alias("least_id")))
-
     def sign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             every = part["text"].tolist()
             for some in batches_of(every):
-                text, signature = signatures(*shingle_sets(every[some], width), len(every[some]), percent / 100)
-                yield pd.DataFrame({"signature": signature.view(np.int64), "row_no": part["row_no"].to_numpy()[some][text]})
+                text, shingle = shingle_sets(every[some], width)
+                digests = totals(mix(shingle), text, len(every[some]))
+                once = np.zeros(len(digests), dtype=bool)
+                once[np.unique(digests, return_index=True)[1]] = True  # of equal sets nearby, one signs for all
+                use = once[text]
+                text, signature = signatures(text[use], shingle[use], len(every[some]), percent / 100)
+                yield pd.DataFrame({"signature": signature.view(np.int64), "digest": digests[text].view(np.int64)})
+
+    rows = cut_lineage(texts.mapInPandas(summarise, "row_no long, doc_id long, n_shingles long, digest long"))
+    classes = cut_lineage(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_no").alias("row_no"), F.min("doc_id").alias("least_id")))
 
-    signed = texts.join(classes.select(F.col("class").alias("row_no")), "row_no", "left_semi").select("row_no", "text").mapInPandas(sign, "signature long, row_no long")
     same = Window.partitionBy("signature")
-    shared = signed.withColumn("first", F.min("row_no").over(same)).withColumn("last", F.max("row_no").over(same))
-    shared = cut_lineage(shared.where("first < last").drop("last"))
-    links = cut_lineage(verified(shared.where("row_no > first").select(F.col("first").alias("a"), F.col("row_no").alias("b")).distinct(), texts, width, percent))
+    shared = texts.select("text").mapInPandas(sign, "signature long, digest long")
+    shared = shared.withColumn("first", F.min("digest").over(same)).withColumn("last", F.max("digest").over(same))
+    shared = cut_lineage(shared.where("first < last").select("signature", "first", "digest").distinct())
+    wanted = classes.join(shared.select("digest").distinct(), "digest").select("row_no", "digest")
+    sets = _sets(texts.join(wanted.select("row_no"), "row_no", "left_semi"), width)
+    sets = cut_lineage(sets.join(wanted, "row_no").select("digest", "shingles"))
+    links = cut_lineage(verified(shared.where("digest > first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct(), sets, percent))
     groups = link_components(links)
-    apart = shared.join(groups, shared.row_no == groups.id, "left").select("signature", "first", "row_no", F.coalesce("component", "row_no").alias("component"))
+    apart = shared.join(groups, shared.digest == groups.id, "left").select("signature", "first", "digest", F.coalesce("component", "digest").alias("component"))
     mixed = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
     apart = cut_lineage(apart.join(mixed.select("signature"), "signature", "left_semi"))
-    left, right = (apart.where("row_no > first").select("signature", F.col("row_no").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
+    left, right = (apart.where("digest > first").select("signature", F.col("digest").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
     more = left.join(right, "signature").where("a < b and ca <> cb").select("a", "b").distinct()
-    groups = link_components(links.unionByName(verified(more, texts, width, percent)))
+    groups = link_components(links.unionByName(verified(more, sets, percent)))
 
-    placed = classes.join(groups, classes["class"] == groups.id, "left").withColumn("component", F.coalesce("component", "class"))
+    placed = classes.join(groups, classes.digest == groups.id, "left").withColumn("component", F.coalesce("component", "digest"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    placed = placed.join(least, "component").select("n_shingles", "digest", "component", "component_id")
-    return rows.join(placed, ["n_shingles", "digest"], "left").select(
-        "row_no", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("component", "row_no").alias("group"))
+    placed = placed.join(least, "component").select("digest", "component", "component_id")
+    return rows.join(placed, "digest", "left").select(
+        "row_no", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.col("component").alias("group"))
 
 
 def keep_one(groups: DataFrame) -> DataFrame:
