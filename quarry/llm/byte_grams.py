@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 3_000_000
 
 
 def batches_of(texts: list[str]) -> Iterator[slice]:

@@ -29,6 +29,9 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Up to so many differing elements, signatures cover subsets of parts; beyond, single parts.
 SMALL_DIFFERENCE = 4
 
+#: Size of the sketch that rules out most pairs before their sets are compared.
+PARITY_BITS = 2048
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -92,8 +95,31 @@ def signatures(text: np.ndarray, shingle: np.ndarray, texts: int, similarity: fl
     return np.concatenate([o for o, _ in out]), np.concatenate([s for _, s in out])
 
 
-def _sets(rows: DataFrame, width: int) -> DataFrame:
-    """row_no, shingles: the set of each row."""
+def parities(text: np.ndarray, shingle: np.ndarray, texts: int) -> list[bytes]:
+    """Per text, whether an odd number of shingles falls in each of PARITY_BITS bins."""
+    bins = text * PARITY_BITS + (mix(shingle + np.uint64(5)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(bins, minlength=texts * PARITY_BITS).astype(np.uint8) & 1
+    return [row.tobytes() for row in np.packbits(odd.reshape(texts, PARITY_BITS), axis=1)]
+
+
+def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of digests that may reach the similarity: bins whose parities differ are at most as many as the elements that do."""
+    left, right = (classes.select(F.col("digest").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("parity").alias(f"p{x}")) for x in "ab")
+
+    def keep(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            one, other = (np.frombuffer(b"".join(part[x]), dtype=np.uint64).reshape(len(part), -1) for x in ("pa", "pb"))
+            differ = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+            yield part.loc[differ * (100 + percent) <= (part["na"] + part["nb"]) * (100 - percent), ["a", "b"]]
+
+    return pairs.join(left, "a").join(right, "b").mapInPandas(keep, "a long, b long")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of digests whose sets reach the similarity."""
+    pairs = cut_lineage(plausible(pairs, classes, percent))
+    if pairs.isEmpty():
+        return pairs
 
     def make(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -101,13 +127,10 @@ def _sets(rows: DataFrame, width: int) -> DataFrame:
             for some in batches_of(every):
                 text, shingle = shingle_sets(every[some], width)
                 cuts = np.searchsorted(text, np.arange(1, len(every[some])))
-                yield pd.DataFrame({"row_no": part["row_no"].to_numpy()[some], "shingles": np.split(shingle.view(np.int64), cuts)})
+                yield pd.DataFrame({"digest": part["digest"].to_numpy()[some], "shingles": np.split(shingle.view(np.int64), cuts)})
 
-    return rows.select("row_no", "text").mapInPandas(make, "row_no long, shingles array<long>")
-
-
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of digests whose sets reach the similarity."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(classes.select("digest", "row_no"), "digest")
+    sets = cut_lineage(texts.join(wanted, "row_no").select("digest", "text").mapInPandas(make, "digest long, shingles array<long>"))
     left, right = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
@@ -137,7 +160,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
             for some in batches_of(every):
                 text, shingle = shingle_sets(every[some], width)
                 n = len(every[some])
-                yield part.iloc[some][["row_no", "doc_id"]].assign(n_shingles=np.bincount(text, minlength=n), digest=totals(mix(shingle), text, n).view(np.int64))
+                yield part.iloc[some][["row_no", "doc_id"]].assign(n_shingles=np.bincount(text, minlength=n), digest=totals(mix(shingle), text, n).view(np.int64), parity=parities(text, shingle, n))
 
     def sign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -151,24 +174,22 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
                 text, signature = signatures(text[use], shingle[use], len(every[some]), percent / 100)
                 yield pd.DataFrame({"signature": signature.view(np.int64), "digest": digests[text].view(np.int64)})
 
-    rows = cut_lineage(texts.mapInPandas(summarise, "row_no long, doc_id long, n_shingles long, digest long"))
-    classes = cut_lineage(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_no").alias("row_no"), F.min("doc_id").alias("least_id")))
+    rows = cut_lineage(texts.mapInPandas(summarise, "row_no long, doc_id long, n_shingles long, digest long, parity binary"))
+    classes = cut_lineage(rows.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("row_no").alias("row_no"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")))
 
     same = Window.partitionBy("signature")
     shared = texts.select("text").mapInPandas(sign, "signature long, digest long")
     shared = shared.withColumn("first", F.min("digest").over(same)).withColumn("last", F.max("digest").over(same))
     shared = cut_lineage(shared.where("first < last").select("signature", "first", "digest").distinct())
-    wanted = classes.join(shared.select("digest").distinct(), "digest").select("row_no", "digest")
-    sets = _sets(texts.join(wanted.select("row_no"), "row_no", "left_semi"), width)
-    sets = cut_lineage(sets.join(wanted, "row_no").select("digest", "shingles"))
-    links = cut_lineage(verified(shared.where("digest > first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct(), sets, percent))
+    links = cut_lineage(verified(shared.where("digest > first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct(), classes, texts, width, percent))
     groups = link_components(links)
     apart = shared.join(groups, shared.digest == groups.id, "left").select("signature", "first", "digest", F.coalesce("component", "digest").alias("component"))
     mixed = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
     apart = cut_lineage(apart.join(mixed.select("signature"), "signature", "left_semi"))
     left, right = (apart.where("digest > first").select("signature", F.col("digest").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
     more = left.join(right, "signature").where("a < b and ca <> cb").select("a", "b").distinct()
-    groups = link_components(links.unionByName(verified(more, sets, percent)))
+    groups = link_components(links.unionByName(verified(more, classes, texts, width, percent)))
 
     placed = classes.join(groups, classes.digest == groups.id, "left").withColumn("component", F.coalesce("component", "digest"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
