@@ -64,7 +64,7 @@ def payload_error(payload: str | Column, text: Column | None = None, v: Column |
     expected = F.array(*[F.lit(k) for k in sorted(READING_KEYS)])
 
     def type_of(k: str) -> Column:
-        return F.schema_of_variant(F.variant_get(v, f"$.{k}", "variant"))
+        return F.schema_of_variant(F.try_variant_get(v, f"$.{k}", "variant"))
 
     wrong_type = F.lit(None).cast("string")
     for k in READING_KEYS:
@@ -82,17 +82,22 @@ def payload_error(payload: str | Column, text: Column | None = None, v: Column |
         .otherwise(F.coalesce(wrong_type, F.lit("wrong type")))
     )
     valid = F.is_valid_utf8(text) & text.rlike(FLAT_OBJECT) & schema.rlike(READING_SCHEMA_PATTERN)
-    return F.when(payload.isNull() | ~F.coalesce(valid, F.lit(False)), reason)
+    finite = F.lit(True)
+    for k in READING_KEYS:
+        if _KEY_TYPES[k] == _KEY_TYPES["temp"]:
+            finite = finite & (F.abs(F.try_variant_get(v, f"$.{k}", "double")) < float("inf"))
+    error = F.when(payload.isNull() | ~F.coalesce(valid, F.lit(False)), reason)
+    return F.coalesce(error, F.when(~F.coalesce(finite, F.lit(False)), F.lit("number out of range")))
 
 
 def decode_payload(payload: str | Column, v: Column | None = None) -> Column:
     """Struct of the nine typed reading values (meaningful only where payload_error is null)."""
     v = _variant(as_col(payload)) if v is None else v
-    fields = [F.variant_get(v, "$.sensor", "string").alias("sensor"),
-              F.variant_get(v, "$.timestamp", "bigint").alias("timestamp")]
+    fields = [F.try_variant_get(v, "$.sensor", "string").alias("sensor"),
+              F.try_variant_get(v, "$.timestamp", "bigint").alias("timestamp")]
     for k in ["co", "humidity", "light", "lpg", "motion", "smoke", "temp"]:
         t = "boolean" if k in FLAGS else "double"
-        fields.append(F.variant_get(v, f"$.{k}", t).alias(k))
+        fields.append(F.try_variant_get(v, f"$.{k}", t).alias(k))
     return F.struct(*fields)
 
 

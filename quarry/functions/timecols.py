@@ -13,6 +13,16 @@ _MICROS_PER_SECOND = 1_000_000
 CREATED_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z?\z"
 
 
+# First and last epoch millisecond of the years 1 to 9999.
+_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+
+
+def event_time(millis: str | Column) -> Column:
+    """Epoch milliseconds as a timestamp, or null outside the years 1 to 9999."""
+    millis = as_col(millis)
+    return F.timestamp_millis(F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
+
+
 def floor_time(ts: str | Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` that holds ``ts``."""
     us = F.unix_micros(as_col(ts))

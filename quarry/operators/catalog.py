@@ -9,7 +9,6 @@ from pyspark.sql.functions import pandas_udf
 
 from quarry.functions.timecols import parse_created_utc
 from quarry.schemas import CHARACTER_FIELDS
-from quarry.session import join_small
 
 # The twelve record fields (content), without run_id and landed_at.
 RECORD_FIELDS = CHARACTER_FIELDS
@@ -88,7 +87,7 @@ def character_history(landing: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs in which an id kept the same record."""
     records = dedupe_landing_records(landing)
     runs = _run_index(records)
-    r = join_small(records, runs, "run_id").withColumn("_c", _content())
+    r = records.join(runs, "run_id").withColumn("_c", _content())
     w = Window.partitionBy("id").orderBy("idx")
     prev_idx = F.lag("idx").over(w)
     prev_c = F.lag("_c").over(w)
@@ -101,7 +100,7 @@ def character_history(landing: DataFrame) -> DataFrame:
     )
     from_run = runs.select(F.col("idx").alias("first_idx"), F.col("run_id").alias("valid_from"))
     to_run = runs.select((F.col("idx") - 1).alias("last_idx"), F.col("run_id").alias("valid_to"))
-    out = join_small(join_small(versions, from_run, "first_idx"), to_run, "last_idx", "left")
+    out = versions.join(from_run, "first_idx").join(to_run, "last_idx", "left")
     return out.select(
         "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
         "rec.name", "rec.status", "rec.species", F.col("rec.location.name").alias("location_name"),
@@ -113,7 +112,7 @@ def character_change_log(landing: DataFrame) -> DataFrame:
     """Inserts, updates (with the changed fields) and deletes between consecutive runs."""
     records = dedupe_landing_records(landing)
     runs = _run_index(records)
-    r = join_small(records, runs, "run_id").select("id", "idx", *RECORD_FIELDS[1:])
+    r = records.join(runs, "run_id").select("id", "idx", *RECORD_FIELDS[1:])
     cur = r.select("id", "idx", _content().alias("c"))
     prv = r.select("id", (F.col("idx") + 1).alias("idx"), _content().alias("p"))
     last = runs.agg(F.max("idx")).first()[0]
@@ -127,7 +126,7 @@ def character_change_log(landing: DataFrame) -> DataFrame:
         .when(F.size(changed) > 0, "update")
     )
     out = both.withColumn("change", change).where(F.col("change").isNotNull())
-    out = join_small(out, runs, "idx")
+    out = out.join(runs, "idx")
     return out.select(
         "run_id", "id", "change",
         F.when(F.col("change") == "update", changed).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
@@ -191,7 +190,7 @@ def name_key(names):
     def keys(batch: pd.Series) -> pd.Series:
         import unicodedata as ud
 
-        return batch.map(lambda s: None if s is None else " ".join(ud.normalize("NFKC", s).casefold().split()))
+        return batch.map(lambda s: None if s is None else " ".join(ud.normalize("NFKC", ud.normalize("NFKC", s).casefold()).split()))
 
     return pandas_udf(keys, "string")(names)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.timecols import event_time
 from quarry.functions.number_text import decimal_text_to_double, epoch_millis_from_seconds_text, truthy_flag
 from quarry.schemas import CSV_FIELDS, MEASURES
 
@@ -84,4 +85,4 @@ def csv_file_summary(lines: DataFrame) -> DataFrame:
         F.min(F.when(ok, F.col("timestamp"))).alias("_lo"),
         F.max(F.when(ok, F.col("timestamp"))).alias("_hi"),
     ).select("source_file", "data_lines", "accepted", "rejected", "sensors",
-             F.timestamp_millis("_lo").alias("first_reading"), F.timestamp_millis("_hi").alias("last_reading"))
+             event_time("_lo").alias("first_reading"), event_time("_hi").alias("last_reading"))

@@ -16,7 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage, join_small
+from quarry.operators.components import link_components
+from quarry.session import cut_lineage
 
 CHECKPOINT_EVERY = 4
 
@@ -24,31 +25,12 @@ CHECKPOINT_EVERY = 4
 def connected_components(appearances: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable through shared episodes.
 
-    Minimum-label propagation over the bipartite graph until no label moves.
-    Each step joins on id (one row per id) and on episode (per-episode labels,
-    broadcast after a size check), so a giant component never concentrates
-    in one task.  The number of steps follows the graph's diameter, which
-    shared episodes keep small.
+    Ids and episodes are the nodes of one graph; episodes get numbers above all ids.
     """
-    edges = appearances.select("episode", "id").distinct()
-    edges = cut_lineage(edges)
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    episodes = edges.select("episode").distinct()
-    n_episodes = episodes.count()
-    broadcast_ok = n_episodes <= 2_000_000
-    step = 0
-    while True:
-        ep_label = edges.join(labels, "id").groupBy("episode").agg(F.min("label").alias("ep_label"))
-        if broadcast_ok:
-            ep_label = F.broadcast(ep_label)
-        proposed = edges.join(ep_label, "episode").groupBy("id").agg(F.min("ep_label").alias("new"))
-        nxt = labels.join(proposed, "id").select("id", F.least("label", "new").alias("label"),
-                                                  (F.col("new") < F.col("label")).alias("moved"))
-        nxt = cut_lineage(nxt)
-        step += 1
-        if nxt.where("moved").limit(1).count() == 0:
-            return nxt.select("id", F.col("label").alias("component"))
-        labels = nxt.select("id", "label")
+    episode = F.shiftrightunsigned(F.xxhash64("episode"), 2).bitwiseOR(F.lit(1 << 62))
+    edges = appearances.select(F.col("id").cast("long").alias("a"), episode.alias("b"))
+    found = link_components(edges)
+    return appearances.select("id").distinct().join(found, "id").select("id", F.col("component").cast(appearances.schema["id"].dataType).alias("component"))
 
 
 def _block_pairs(members: DataFrame, group: list[str], block_size: int) -> DataFrame:
@@ -85,7 +67,7 @@ def co_appearances(appearances: DataFrame, min_shared: int = 2, heavy_cast: int
     """
     edges = appearances.select("episode", "id").distinct()
     sizes = edges.groupBy("episode").agg(F.count(F.lit(1)).alias("c"))
-    sized = join_small(edges, sizes, "episode")
+    sized = edges.join(sizes, "episode")
     light = sized.where((F.col("c") >= 2) & (F.col("c") <= heavy_cast)).select("episode", "id")
     heavy = sized.where(F.col("c") > heavy_cast).select("episode", "id")
 
@@ -135,7 +117,7 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6)
     """
     edges = appearances.select("episode", "id").distinct()
     sizes = edges.groupBy("episode").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2)
-    linked = join_small(edges, sizes, "episode")
+    linked = edges.join(sizes, "episode")
     nodes = linked.groupBy("id").agg(
         F.count(F.lit(1)).alias("deg"), F.sum(F.col("c") - 1).alias("w")
     )
@@ -144,16 +126,13 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("score"))
-    n_episodes = sizes.count()
     total_w = nodes.agg(F.sum("w")).first()[0]
     start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("w") / F.lit(float(total_w))
     scores = nodes.select("id", "deg", "w", start.alias("r"))
-    step = 0
+    step, cached = 0, []
     while True:
         x = scores.select("id", (F.col("r") / F.col("w")).alias("x"))
         per_episode = linked.join(x, "id").groupBy("episode").agg(F.sum("x").alias("s"))
-        if n_episodes <= 2_000_000:
-            per_episode = F.broadcast(per_episode)
         y = linked.join(per_episode, "episode").groupBy("id").agg(F.sum("s").alias("y"))
         nxt = scores.join(y, "id").select(
             "id", "deg", "w",
@@ -163,8 +142,14 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6)
         )
         step += 1
         nxt = cut_lineage(nxt) if step % CHECKPOINT_EVERY == 0 else nxt.cache()
+        cached.append(nxt)
         change = nxt.agg(F.max(F.abs(F.col("r") - F.col("r_old")) / F.col("r_old"))).first()[0]
-        scores.unpersist()
         scores = nxt.select("id", "deg", "w", "r")
         if change is None or change < tol or not math.isfinite(change):
-            return scores.select("id", F.col("r").alias("score"))
+            result = cut_lineage(scores.select("id", F.col("r").alias("score")))
+            for old in cached:
+                old.unpersist()
+            return result
+        if step % CHECKPOINT_EVERY == 0:
+            while len(cached) > 1:
+                cached.pop(0).unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import decode_payload, payload_error
+from quarry.functions.timecols import event_time
 
 READING_VALUE_COLUMNS = ["sensor", "timestamp", "co", "humidity", "light", "lpg", "motion", "smoke", "temp"]
 
@@ -14,7 +15,8 @@ def check_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Every delivery with ``error`` (null when valid) and the decoded reading columns.
 
     The payload is cast to text and parsed to a VARIANT once per row; the
-    validity check and the typed extraction both read that parse.
+    validity check and the typed extraction both read that parse.  ``event_ts`` is
+    null when the timestamp lies outside the years 1 to 9999.
     """
     parsed = messages.withColumn("_text", F.col(payload).cast("string")).withColumn(
         "_v", F.try_parse_json(F.col("_text"))
@@ -28,7 +30,7 @@ def check_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
         *[c for c in messages.columns],
         "error",
         *[F.col("_r")[c].alias(c) for c in READING_VALUE_COLUMNS],
-        F.timestamp_millis(F.col("_r.timestamp")).alias("event_ts"),
+        event_time("_r.timestamp").alias("event_ts"),
     )
 
 

@@ -111,7 +111,8 @@ def temp_forecast(readings: DataFrame, lags: int = 3, holdout_hours: int = 48) -
     ``holdout_hours``; its held-out error is reported next to the error of
     repeating the last hour.  Returns one row per sensor: forecast_hour (the
     hour after its last), forecast_temp, and the model's held-out MAE and the
-    naive MAE (the same for every row).
+    naive MAE (the same for every row).  When no row is older than the held-out
+    hours, the model is fitted on all rows and both errors are null.
     """
     from pyspark.ml.regression import LinearRegression
 
@@ -125,8 +126,9 @@ def temp_forecast(readings: DataFrame, lags: int = 3, holdout_hours: int = 48) -
     cutoff = F.lit(end) - F.make_dt_interval(hours=F.lit(holdout_hours))
     data = _features(complete, cols).withColumnRenamed("temp_avg", "label")
     train, test = data.where(F.col("hour") <= cutoff), data.where(F.col("hour") > cutoff)
-    model = LinearRegression(solver="normal", regParam=0.0).fit(train if train.limit(1).count() else data)
-    errors = model.transform(test).agg(
+    model = LinearRegression(solver="normal", regParam=0.0).fit(data if train.isEmpty() else train)
+    held_out = test.where(F.lit(not train.isEmpty()))
+    errors = model.transform(held_out).agg(
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model_mae"),
         F.avg(F.abs(F.col("lag1") - F.col("label"))).alias("naive_mae"),
     ).first()

@@ -1,6 +1,6 @@
 """Fetched API pages -> flattened records -> character records, with quarantines.
 
-Bodies are parsed once into VARIANT values; every structural and type check
+Bodies are parsed into VARIANT values; every structural and type check
 reads JSON types from the variant (``schema_of_variant``), so a string "12"
 never passes for a number and nothing is coerced.
 """
@@ -18,9 +18,10 @@ _TEXT_FIELDS = ["name", "status", "species", "gender", "image", "url", "created"
 
 def _results(body: Column) -> Column:
     """The body's results array as ARRAY<VARIANT>, or null when the body is not usable JSON."""
-    v = F.try_parse_json(body)
-    trimmed = F.regexp_replace(body, r"[ \t\r\n]+\z", "")
-    return F.when(trimmed.endswith("}"), F.try_variant_get(v, "$.results", "array<variant>"))
+    # The parser stops after the first value.  What follows it must close a list and an object alike, so nothing can follow.
+    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(v, "$[0].results", "array<variant>"))
 
 
 def check_fetches(pages: DataFrame) -> DataFrame:

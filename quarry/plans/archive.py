@@ -1,6 +1,6 @@
 """Compact decoded readings into a table partitioned by UTC publish day.
 
-Only the days present in a run are rewritten (dynamic partition overwrite);
+The days of a run's messages are replaced, in the archive and in the quarantine (dynamic partition overwrite);
 every other day folder stays as it was.  Invalid payloads go to a quarantine.
 """
 
@@ -16,23 +16,27 @@ ARCHIVE_COLUMNS = ["message_id", "publish_ts", "day", "sensor", "event_ts", "co"
                    "motion", "smoke", "temp"]
 
 
-def _overwrite_days(df: DataFrame, path: str, files_per_day: int) -> None:
-    """Replace only the day folders present in ``df``; each day is written by ``files_per_day`` tasks."""
-    salt = F.pmod(F.xxhash64("message_id"), F.lit(files_per_day))
-    (df.repartition("day", salt).write.mode("overwrite")
+def _overwrite_days(df: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the folder of each of ``days``, written by as many tasks as its size needs.
+
+    A day without rows gets one row of nulls, so that what its folder held is
+    replaced too; readers leave that row out.
+    """
+    empty = days.join(df.select("day").distinct(), "day", "left_anti")
+    (df.unionByName(empty, allowMissingColumns=True).hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
-def archive_readings(spark: SparkSession, messages: DataFrame, table: str, quarantine: str,
-                     files_per_day: int = 8) -> DataFrame:
-    checked = check_messages(messages).persist()
+def archive_readings(spark: SparkSession, messages: DataFrame, table: str, quarantine: str) -> DataFrame:
+    checked = check_messages(messages).drop("payload").persist()
+    days = checked.select(utc_day(F.col("publish_ts")).alias("day")).distinct()
     rejects = checked.where(F.col("error").isNotNull()).select(
         "delivery_seq", "message_id", "publish_ts", "ordering_key", F.col("error").alias("reason"),
         utc_day(F.col("publish_ts")).alias("day"),
     )
-    _overwrite_days(rejects, quarantine, files_per_day)
+    _overwrite_days(rejects, days, quarantine)
     readings = dedupe_checked(checked).withColumn("day", utc_day(F.col("publish_ts")))
-    _overwrite_days(readings.select(*ARCHIVE_COLUMNS), table, files_per_day)
+    _overwrite_days(readings.select(*ARCHIVE_COLUMNS), days, table)
     checked.unpersist()
     return read_archive(spark, table)
 
@@ -42,4 +46,9 @@ def read_archive(spark: SparkSession, table: str, day=None) -> DataFrame:
     df = spark.read.parquet(table)
     if day is not None:
         df = df.where(F.col("day") == F.lit(day).cast("date"))
-    return df.select(*ARCHIVE_COLUMNS)
+    return df.where(F.col("message_id").isNotNull()).select(*ARCHIVE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The rejected deliveries of every archived day."""
+    return spark.read.parquet(quarantine).where(F.col("delivery_seq").isNotNull())

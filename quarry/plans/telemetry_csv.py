@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import encode_reading
-from quarry.functions.timecols import floor_time
+from quarry.functions.timecols import event_time, floor_time
 from quarry.operators.csv_readings import check_lines, filter_sensor
 from quarry.operators.telemetry import is_hot
 from quarry.schemas import RAW_TABLE_FIELDS, READING_KEYS
@@ -43,7 +43,7 @@ def normalize_telemetry(lines: DataFrame, out_dir: str, sensor: str | None = Non
 def raw_table_rows(readings: DataFrame) -> DataFrame:
     """Hot readings in the raw table's column order, payload time as a UTC instant."""
     return readings.where(is_hot()).select(
-        *[F.timestamp_millis("timestamp").alias(c) if c == "timestamp" else F.col(c) for c in RAW_TABLE_FIELDS]
+        *[event_time("timestamp").alias(c) if c == "timestamp" else F.col(c) for c in RAW_TABLE_FIELDS]
     )
 
 
@@ -67,7 +67,7 @@ def backfill_from_csv(spark: SparkSession, lines: DataFrame, tables: MonitorTabl
     rerun gives the same rows.  Returns the aggregate table read back.
     """
     checked = check_lines(lines)
-    readings = checked.where(F.col("error").isNull()).withColumn("event_ts", F.timestamp_millis("timestamp"))
+    readings = checked.where(F.col("error").isNull()).withColumn("event_ts", event_time("timestamp"))
     write_table(raw_table_rows(readings), tables.raw)
     write_table(window_table_rows(readings, "event_ts", seconds), tables.agg)
     return spark.read.parquet(tables.agg)

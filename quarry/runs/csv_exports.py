@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import csv_readings as C
 from quarry.plans.telemetry_csv import MonitorTables, backfill_from_csv as _backfill
 from quarry.session import new_work_dir, pin_utc
-from quarry.sources.tables import read_table, spread_for_cpu
+from quarry.sources.tables import read_table
 
 SENSOR_CSV = "sensor_csv"
 # Device used when a single sensor is picked out of the exports.
@@ -16,7 +16,7 @@ HOT_DEVICE = "0a:7c:31:00:be:ef"
 
 def _lines(spark: SparkSession, data_dir: str, sensor: str | None = None) -> DataFrame:
     pin_utc(spark)
-    return spread_for_cpu(C.filter_lines(read_table(spark, data_dir, SENSOR_CSV), sensor))
+    return C.filter_lines(read_table(spark, data_dir, SENSOR_CSV), sensor)
 
 
 def type_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers shared by every job: UTC pinning, work folders, sized joins."""
+"""Session helpers shared by every job: UTC pinning, work folders, lineage."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Broadcast a join side only when it has at most this many rows (checked by a count).
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -20,14 +16,16 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system path set by the operator.
-    Only when it is unset (local runs, tests) a private folder is created and
+    On a cluster it must be set, to a shared file system path.  In local mode,
+    when it is unset, a private folder is created and
     registered as the checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -45,25 +43,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` with a side expected to be small.
-
-    The small side is counted first; it is broadcast only when the count is
-    within ``max_rows``.  Otherwise a regular shuffle join runs and adaptive
-    execution splits skewed partitions of the big side.
-    """
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run (through Hadoop's FileSystem API)."""
     jvm = spark.sparkContext._jvm

@@ -22,22 +22,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.parquet(path)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
-
-    For CPU-heavy row work (payload parsing) on a small input held in one or
-    two files.  The round-robin copy goes through a reliable checkpoint so the
-    optimizer cannot push the expensive filters back below it into the few
-    scan tasks.  A large input already has many splits and is returned as is.
-    """
-    from quarry.session import cut_lineage
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return cut_lineage(df.repartition(cores))
-    return df
-
-
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the Parquet folder at ``path`` queryable as catalog table ``name`` (created if missing)."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
