@@ -23,6 +23,20 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
+def rows_of_files(docs: DataFrame, *columns: Column | str, name: str = "row_no") -> DataFrame:
+    """The columns of ``docs``, rows of Parquet files, with a number that is the same in every scan.
+
+    It follows from the file's place among the sorted names and the row's place
+    in the file, not from how Spark splits the files into tasks.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    names = sorted(row["_file"] for row in docs.select(file).distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_file_no long, _file string")
+    placed = docs.select(file, F.col("_metadata.row_index").alias("_index"), *columns)
+    number = F.shiftleft("_file_no", 40) + F.col("_index")
+    return placed.join(F.broadcast(files), "_file").select(number.alias(name), *placed.columns[2:])
+
+
 def numbered_rows(df: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns with a ``row_no`` that is unique and, being written to the checkpoint folder, never changes."""
     return cut_lineage(df.select(F.monotonically_increasing_id().alias("row_no"), *columns))

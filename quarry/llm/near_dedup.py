@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_grams import batches_of
-from quarry.llm.columns import ascii_lower, whole_text
+from quarry.llm.columns import ascii_lower, rows_of_files, whole_text
 from quarry.operators.components import link_components
 from quarry.session import cut_lineage
 
@@ -137,7 +137,7 @@ def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
-    """Group the rows of ``docs``, a stored table (it is read several times, in the same order), by chains of links.
+    """Group the rows of ``docs``, a table of Parquet files (it is read several times), by chains of links.
 
     A-Z are lower-cased.  A document's set holds its distinct ``width``-word
     shingles; with fewer words, the whole text as one; without words (or with a
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     Returns row_no, doc_id, n_shingles, component_id (the smallest doc_id in the
     group; a row without links has its own) and group (a number that stands for it; null without words).
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), ascii_lower(whole_text()).alias("text"))
+    texts = rows_of_files(docs, F.col("doc_id").cast("long").alias("doc_id"), ascii_lower(whole_text()).alias("text"))
 
     def summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import whole_text
+from quarry.llm.columns import rows_of_files, whole_text
 from quarry.llm.near_dedup import mix
 from quarry.session import cut_lineage
 
@@ -162,13 +162,13 @@ def covered(runs: list, length: int, window: int) -> np.ndarray:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return rows_of_files(docs, F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
 def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also occur elsewhere, in the same text included.
 
-    ``docs`` is a stored table (it is read several times, in the same order).
+    ``docs`` is a table of Parquet files (it is read several times).
     All occurrences go.  A null or empty text, and one with fewer words than a
     window, loses nothing.  Rows that repeat a doc_id are texts of their own.
 
@@ -193,7 +193,7 @@ def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10) -> Dat
 def cut_repeated_bytes(docs: DataFrame, window: int = 100, gram: int = 24) -> DataFrame:
     """Remove every byte that lies in a string of ``window`` bytes which also starts earlier: in a smaller doc_id, or before in the same text.
 
-    ``docs`` is a stored table (it is read several times, in the same order).
+    ``docs`` is a table of Parquet files (it is read several times).
     Texts are UTF-8 bytes; a null text is empty.  A null doc_id comes first, and
     rows that repeat a doc_id are texts of their own, in the order of the table.
 

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import WORD, numbered_rows, whole_text
+from quarry.llm.columns import WORD, rows_of_files, whole_text
 from quarry.session import cut_lineage
 
 ROUNDS = 24
@@ -95,12 +95,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
                 block_words: int = 256, shard_slots: int = 4096) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns row_no (position in the input), doc_id, size, source_size, target, taken for every row; a null text
+    Returns row_no (as rows_of_files gives it), doc_id, size, source_size, target, taken for every row; a null text
     has size 0, a null source is a source of its own.  ``taken`` counts repeats
     and is at most ``max_passes`` times the size.  Rows that repeat a doc_id are
     documents of their own.
     """
-    sizes = numbered_rows(docs, "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"), F.xxhash64("text").alias("text_hash"))
+    sizes = cut_lineage(rows_of_files(docs, "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"), F.xxhash64("text").alias("text_hash")))
     targets = cut_lineage(source_targets(sizes, weights, total_share, max_passes))
     laid = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).drop("source")
     laid = cut_lineage(lay_out(laid))
