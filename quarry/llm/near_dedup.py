@@ -48,9 +48,10 @@ def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     hashes, text = pd.util.hash_array(flat, categorize=False), np.repeat(np.arange(len(texts)), lengths)
     place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    after, owner = np.append(hashes, np.zeros(width - 1, dtype=np.uint64)), np.append(text, np.full(width - 1, -1))
     shingle = np.zeros(len(flat), dtype=np.uint64)
-    for i in range(width):  # past the end of a short text nothing is added
-        shingle[: len(flat) - i] = mix(shingle[: len(flat) - i] * np.uint64(31) + np.where(text[: len(flat) - i] == text[i:], hashes[i:], np.uint64(i)))
+    for i in range(width):  # past the end of a text its place number stands for a word
+        shingle = mix(shingle * np.uint64(31) + np.where(owner[i : i + len(flat)] == text, after[i : i + len(flat)], np.uint64(i)))
     whole = (place + width <= lengths[text]) | (place == 0)
     text, shingle = text[whole], shingle[whole]
     order = np.lexsort((shingle, text))
