@@ -20,6 +20,8 @@ BLOCKS = frozenset(
 )
 #: Elements whose content is no text of the page.
 SILENT = frozenset("head script style noscript template title textarea svg iframe object canvas audio video".split())
+#: Elements that may stand in a head; any other one, or text, ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around the main text, and those around everything else.
 MAIN = frozenset("article main".split())
@@ -29,6 +31,8 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
     "disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo related share sidebar signup social sponsored subscribe widget".split()
 )
+#: Parts of a class name that tell what a wrapper has or how it is laid out, such as has-sidebar, not what it is.
+STATE_WORDS = frozenset("enabled has is layout no open with without".split())
 
 #: Labelled blocks of typical pages: stands in an aside, stands in the main element, words, share of words in links,
 #: then words and share of the block before and of the block after; last, whether the block is main text.
@@ -45,25 +49,37 @@ LABELLED_BLOCKS = (
 )
 
 
+def names_aside(value: str) -> bool:
+    """Whether one of the class names or ids marks an element as no part of the main text."""
+    names = (set(name.split("-")) for name in value.lower().replace("_", "-").split())
+    return any(not ASIDE_WORDS.isdisjoint(parts) and STATE_WORDS.isdisjoint(parts) for parts in names)
+
+
 class BlockReader(HTMLParser):
     """Collects the text blocks of a page: [text, words, words in links, in an aside, in the main element]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, in an aside, in the main element
+        self.open: list[tuple[str, int, bool]] = []  # element, in an aside (1: by class name or id only, 2: by element or role), in the main element
         self.text: list[str] = []
         self.linked = self.links = self.silent = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, aside, main = self.open[-1] if self.open else ("", False, False)
+            _, aside, main = self.open[-1] if self.open else ("", 0, False)
             words = text.count(" ") + 1
-            self.blocks.append([text, words, min(self.linked, words), aside, main])
+            self.blocks.append([text, words, min(self.linked, words), aside > 0, main])
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.leave("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end_block()
             if tag == "p" or tag == "li":  # these end the one before
@@ -72,10 +88,15 @@ class BlockReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, aside, main = self.open[-1] if self.open else ("", False, False)
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().replace("-", " ").replace("_", " ").split()
-        hidden = any(name == "hidden" for name, _ in attrs)
-        aside = aside or hidden or tag in ASIDE or (tag == "header" and not main) or (tag not in MAIN and tag != "body" and not ASIDE_WORDS.isdisjoint(marks))
+        _, aside, main = self.open[-1] if self.open else ("", 0, False)
+        named = any(names_aside(value or "") for name, value in attrs if name in ("class", "id"))
+        given, plain = dict(attrs), tag not in MAIN and tag != "body"
+        if tag in MAIN and aside == 1 and not main and not named:  # the name was that of a wrapper around the main text
+            aside = 0
+        if tag in ASIDE or (tag == "header" and not main) or "hidden" in given or (plain and names_aside(given.get("role") or "")):
+            aside = 2
+        elif named and plain:
+            aside = max(aside, 1)
         self.open.append((tag, aside, main or tag in MAIN))
         self.silent += tag in SILENT
         self.links += tag == "a"
@@ -102,6 +123,8 @@ class BlockReader(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.silent:
             self.text.append(data)
             if self.links:
