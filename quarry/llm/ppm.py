@@ -1,7 +1,10 @@
 """Score texts by prediction by partial matching, and by word frequency as a baseline.
 
-Spark counts the byte contexts of the training texts.  The trie of contexts is
-kept as one sorted array of packed n-grams per depth.  A byte that a context has
+Spark counts the byte contexts of the training texts, and keeps them all.  The
+n-grams of the texts are listed once per batch of texts, counted, and dealt out
+by the two bytes before the last one.  All longer contexts of an n-gram lie in
+the same slice, so each slice is a trie of its own, together with the few
+contexts of at most one byte.  The scores then go back to the batches.  A byte that a context has
 not seen costs an escape to the next shorter context, where the bytes that the
 longer one had seen are excluded, so all probabilities add up to one.  Contexts
 nest: what a longer context has seen its shorter ones have seen too, so what to
@@ -19,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_grams import batches_of, count_grams, distinct, find, packed, sums
-from quarry.llm.columns import ascii_lower, whole_text
-from quarry.session import cut_lineage
+from quarry.llm.columns import ascii_lower, rows_of_files, whole_text
+from quarry.session import cut_lineage, new_work_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
-#: A node enters the trie if its count is at least this share of all bytes, so each depth has at most two million nodes.
-LEAST_NODE_SHARE = 5e-7
+#: Texts whose n-grams are listed together have about so many bytes, or fewer if that leaves cores idle.
+LISTED_BYTES = 16_000_000
+
+#: N-grams that one trie scores, or more if they share the two bytes before the last.
+SLICE_GRAMS = 500_000
 
 #: Words with at least this share of all tokens are sent to every task: at most 200,000.  The others are joined.
 COMMON_SHARE = 5e-6
@@ -75,16 +81,110 @@ class Trie:
 
 
 def train_trie(texts: DataFrame, depth: int) -> Trie:
-    """The trie of all rows of ``texts`` (column text)."""
+    """The trie of all rows of ``texts`` (column text), for small depths: it is held in one place."""
     top = cut_lineage(count_grams(texts.select(F.lit(0).alias("kind"), "text"), depth + 1, lower=True))
-    least = (top.agg(F.sum("n")).first()[0] or 0) * LEAST_NODE_SHARE
     levels = []
     for k in range(depth + 1):
-        level = top.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
+        level = top.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
         levels.append((level["gram"].to_numpy().astype(np.uint64), level["n"].to_numpy()))
     return Trie(levels)
 
 
+def first_rows(texts: DataFrame, size: int) -> np.ndarray:
+    """row_no at which each batch of neighbouring rows with about ``size`` bytes begins, in order."""
+
+    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows, sizes = part["row_no"].to_numpy(), part["size"].to_numpy().astype(np.int64)
+            if len(rows):
+                before = np.cumsum(sizes) - sizes
+                new = np.flatnonzero(np.append(True, (rows[1:] >> 40 != rows[:-1] >> 40) | (before[1:] // size != before[:-1] // size)))
+                yield pd.DataFrame({"row_no": rows[new], "size": np.add.reduceat(sizes, new)})
+
+    found = texts.select("row_no", F.octet_length("text").alias("size")).mapInPandas(measure, "row_no long, size long").toPandas().sort_values("row_no")
+    before = (found["size"].cumsum() - found["size"]).to_numpy() // size
+    return found["row_no"].to_numpy()[np.append(True, before[1:] != before[:-1])[: len(found)]]
+
+
+def score_contexts(texts: DataFrame, depth: int, size: int) -> DataFrame:
+    """row_no, score: log10 probability of each text's bytes and its end, by the contexts of the texts that are not held out.
+
+    ``texts`` has row_no, held_out, text; about ``size`` bytes of text are listed together.
+    """
+    spark = texts.sparkSession
+    low = spark.sparkContext.broadcast([level[:2] for level in train_trie(texts.where(~F.col("held_out")), min(depth, 1)).levels])
+    starts = spark.sparkContext.broadcast(first_rows(texts, size))
+
+    def batched(part: pd.DataFrame) -> np.ndarray:
+        return np.searchsorted(starts.value, part["row_no"].to_numpy(), side="right")
+
+    def list_grams(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The distinct n-grams of each batch, and how often its training texts have them."""
+        for part in parts:
+            for batch, same in part.groupby(batched(part)):
+                every, training, listed = same["text"].tolist(), ~same["held_out"].to_numpy().astype(bool), []
+                for some in batches_of(every):
+                    grams, begin, end = packed(every[some], depth + 1)
+                    counted, inside = (np.zeros(len(grams) + 1, dtype=np.int8) for _ in range(2))
+                    for change, use in ((inside, slice(None)), (counted, training[some])):
+                        np.add.at(change, begin[use], 1)
+                        np.add.at(change, end[use], -1)
+                    inside = np.cumsum(inside[:-1]) > 0
+                    at, found = distinct(grams[inside])
+                    listed.append((found, np.bincount(at, weights=np.cumsum(counted[:-1])[inside], minlength=len(found))))
+                at, found = distinct(np.concatenate([g for g, _ in listed]))
+                n = np.bincount(at, weights=np.concatenate([n for _, n in listed]), minlength=len(found))
+                yield pd.DataFrame({"batch": batch, "gram": found.astype(np.int64), "n": n.astype(np.int64)})
+
+    def rate(grams: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        levels = list(low.value)
+        seen, times = grams[n > 0], n[n > 0]
+        for k in range(len(levels), depth + 1):
+            at, found = distinct(seen & np.uint64((1 << 8 * (k + 1)) - 1))
+            levels.append((found, np.bincount(at, weights=times, minlength=len(found))))
+        return pd.DataFrame({"gram": grams.view(np.int64), "score": Trie(levels).log10(grams)})
+
+    def rate_slices(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows, most = [], 0, SLICE_GRAMS
+        for part in parts:
+            held.append(part)
+            rows += len(part)
+            if rows >= most:
+                whole = pd.concat(held)
+                last = whole["near"].to_numpy() == whole["near"].iloc[-1]
+                if not last.all():
+                    yield rate(whole["gram"].to_numpy()[~last].astype(np.uint64), whole["n"].to_numpy()[~last])
+                held, rows = [whole[last]], int(last.sum())
+                most = max(SLICE_GRAMS, 2 * rows)
+        if rows:
+            whole = pd.concat(held)
+            yield rate(whole["gram"].to_numpy().astype(np.uint64), whole["n"].to_numpy())
+
+    def add_up(same: pd.DataFrame, rated: pd.DataFrame) -> pd.DataFrame:
+        rated = rated.sort_values("gram")
+        keys, scores, every, out = rated["gram"].to_numpy().astype(np.uint64), rated["score"].to_numpy(), same["text"].tolist(), [np.zeros(0)]
+        for some in batches_of(every):
+            grams, begin, end = packed(every[some], depth + 1)
+            at, found = distinct(grams)
+            where, there = find(keys, found)  # what is not there lies between two texts
+            out.append(sums(np.where(there, scores[where], 0.0)[at], begin, end))
+        return pd.DataFrame({"row_no": same["row_no"].to_numpy(), "score": np.concatenate(out)})
+
+    path = new_work_dir(spark, "contexts")
+    texts.select("row_no", "held_out", "text").mapInPandas(list_grams, "batch int, gram long, n long").write.parquet(path)
+    listed = spark.read.parquet(path)
+    near = F.shiftright("gram", 8).bitwiseAND(0xFFFF).alias("near")
+    slices = listed.groupBy("gram").agg(F.sum("n").alias("n")).select(near, "gram", "n").repartition("near").sortWithinPartitions("near")
+    rated = listed.select("batch", "gram").join(slices.mapInPandas(rate_slices, "gram long, score double"), "gram")
+
+    def add_batch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.assign(batch=batched(part))
+
+    placed = texts.select("row_no", "text").mapInPandas(add_batch, "row_no long, text string, batch int")
+    return placed.groupBy("batch").cogroup(rated.groupBy("batch")).applyInPandas(add_up, "row_no long, score double")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """One document in ten, by a checksum of its id; a null id counts as the empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 10 == 0
@@ -112,7 +212,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, depth: int = 4) -> DataFrame:
-    """Train on nine documents in ten and score every row of ``docs``, a stored table (it is read several times, in the same order).
+    """Train on nine documents in ten and score every row of ``docs``, a table of Parquet files (it is read several times).
 
     A-Z are lower-cased; a null text is empty and consists of its end alone.
     ``base_score`` adds up log10((c + 0.1) / (N + 0.1 (V + 1))) over the words
@@ -124,13 +224,14 @@ def score_texts(docs: DataFrame, depth: int = 4) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    texts = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"),
-                        is_held_out(F.col("doc_id")).alias("held_out"), ascii_lower(whole_text()).alias("text"))
+    texts = rows_of_files(docs, F.col("doc_id").cast("long").alias("doc_id"),
+                          is_held_out(F.col("doc_id")).alias("held_out"), ascii_lower(whole_text()).alias("text"))
     training = texts.where(~F.col("held_out"))
-    trie = share(train_trie(training, depth))
 
     counts = cut_lineage(count_words(training))
-    ends = training.select("row_no").count()
+    ends, size = texts.agg(F.count_if(~F.col("held_out")), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    by_context = score_contexts(texts, depth, max(1, min(LISTED_BYTES, size // (4 * docs.sparkSession.sparkContext.defaultParallelism))))
+
     words, distinct_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     all_tokens, smoothing = words + ends, 0.1 * (distinct_words + int(ends > 0) + 1)
     top = counts.where(F.col("c") >= max(1, all_tokens * COMMON_SHARE)).toPandas().sort_values("word")
@@ -147,21 +248,20 @@ def score_texts(docs: DataFrame, depth: int = 4) -> DataFrame:
             for some in batches_of(every):
                 same = part.iloc[some].reset_index(drop=True)
                 rows, n = same["row_no"].to_numpy(), len(same)
-                grams, begin, end = packed(every[some], depth + 1)
-                at, found = distinct(grams)
                 hashes, text = hashed_words(every[some])
                 where, there = find(keys, hashes)
                 base = np.bincount(text[there], weights=cost(c[where[there]]) if len(c) else None, minlength=n) + cost(np.float64(ends))
                 yield same[["row_no", "doc_id", "held_out"]].assign(
                     word=rows * 1_000_003, rare=False, n_tokens=np.bincount(text, minlength=n) + 1, n_known=np.bincount(text[there], minlength=n) + int(ends > 0),
-                    base_score=base, score=sums(trie.value.log10(found)[at], begin, end),
+                    base_score=base,
                 )
                 yield pd.DataFrame({"row_no": rows[text[~there]], "doc_id": pd.NA, "held_out": pd.NA, "word": hashes[~there], "rare": True,
-                                    "n_tokens": 0, "n_known": 0, "base_score": 0.0, "score": 0.0}).astype({"doc_id": "Int64", "held_out": "boolean"})
+                                    "n_tokens": 0, "n_known": 0, "base_score": 0.0}).astype({"doc_id": "Int64", "held_out": "boolean"})
 
-    schema = "row_no long, doc_id long, held_out boolean, word long, rare boolean, n_tokens long, n_known long, base_score double, score double"
+    schema = "row_no long, doc_id long, held_out boolean, word long, rare boolean, n_tokens long, n_known long, base_score double"
     scored = texts.mapInPandas(score, schema).join(counts, "word", "left")
     rare_cost = F.log10((F.coalesce("c", F.lit(0)) + 0.1) / (all_tokens + smoothing))
+    scored = scored.withColumn("score", F.lit(0.0)).unionByName(by_context, allowMissingColumns=True)
     return scored.groupBy("row_no").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + (F.col("rare") & F.col("c").isNotNull()).cast("long")).alias("n_known"),
