@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, kneser_ney, main_text, near_dedup, pieces, ppm, repeats, secrets, source_mix
+from quarry.llm import byte_pairs, conversations, exact_dedup, kneser_ney, main_text, merkle, near_dedup, pieces, ppm, repeats, secrets, source_mix
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 
@@ -61,3 +62,26 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat an earlier passage, and a digest of the others."""
     cut = repeats.cut_repeated_bytes(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's tokens in the vocabulary of the folder that TOKENIZER_DIR names, and a digest of their bytes."""
+    tokens = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle tree over all documents, and whether each one, some of them tampered with, still leads to its root."""
+    rows = merkle.manifest(read_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(F.translate("proof", " \n", ""), 256).alias("proof_sha256"), "folded_root",
+                       (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults of each conversation after damage, the cheapest edits that repair it, and a digest of the result."""
+    rows = conversations.damage(read_table(spark, data_dir, "conversations"))
+    plans = cut_lineage(conversations.plan_repairs(rows))
+    digests = conversations.conversation_digests(conversations.apply_repairs(rows, plans)).withColumnRenamed("conv_id", "_conv")
+    joined = plans.join(digests, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+    return joined.select(*plans.columns, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
