@@ -54,24 +54,28 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 def dedupe_readings(messages: DataFrame, keep_ordering_key: bool = False) -> DataFrame:
     """One reading per message id with a valid payload.
 
-    Repeated deliveries of a message are byte-identical, so the earliest
-    delivery gives the content; first_seq is its delivery_seq and deliveries
-    the count.  One shuffle on message_id (a handful of rows per key at most);
-    the window keeps the earliest row without a sort-based aggregate over the
-    text columns.
+    Repeated deliveries of a message are byte-identical, so the earliest one
+    gives the content; first_seq is its delivery_seq and deliveries the count.
+    Repeats go first and payloads are decoded after that shuffle on message_id:
+    each message is decoded once, by as many tasks as there are cores even when
+    the input is a single file.
     """
-    return dedupe_checked(check_messages(messages), keep_ordering_key)
+    per_message = Window.partitionBy("message_id")
+    marked = messages.select("message_id", "delivery_seq", "publish_ts", "payload", *(["ordering_key"] if keep_ordering_key else [])).withColumn(
+        "first_seq", F.min("delivery_seq").over(per_message)).withColumn("deliveries", F.count(F.lit(1)).over(per_message))
+    checked = check_messages(marked.where(F.col("delivery_seq") == F.col("first_seq")))
+    return checked.where(F.col("error").isNull()).select("message_id", "first_seq", "deliveries", *_content(keep_ordering_key))
+
+
+def _content(keep_ordering_key: bool) -> list[str]:
+    return ["publish_ts", "sensor", "timestamp", "event_ts", "co", "humidity", "light", "lpg", "motion", "smoke", "temp"] + (
+        ["ordering_key"] if keep_ordering_key else [])
 
 
 def dedupe_checked(checked: DataFrame, keep_ordering_key: bool = False) -> DataFrame:
     """:func:`dedupe_readings` on messages already passed through :func:`check_messages`."""
-    checked = checked.where(F.col("error").isNull())
-    content = ["publish_ts", "sensor", "timestamp", "event_ts", "co", "humidity", "light", "lpg",
-               "motion", "smoke", "temp"] + (["ordering_key"] if keep_ordering_key else [])
     per_message = Window.partitionBy("message_id")
-    marked = checked.withColumn("first_seq", F.min("delivery_seq").over(per_message)).withColumn(
-        "deliveries", F.count(F.lit(1)).over(per_message)
-    )
+    marked = checked.where(F.col("error").isNull()).withColumn("first_seq", F.min("delivery_seq").over(per_message)).withColumn(
+        "deliveries", F.count(F.lit(1)).over(per_message))
     return marked.where(F.col("delivery_seq") == F.col("first_seq")).select(
-        "message_id", "first_seq", "deliveries", *content
-    )
+        "message_id", "first_seq", "deliveries", *_content(keep_ordering_key))

@@ -2,7 +2,7 @@
 
 Bodies are parsed into VARIANT values; every structural and type check
 reads JSON types from the variant (``schema_of_variant``), so a string "12"
-never passes for a number and nothing is coerced.
+never passes for a number and nothing is coerced.  Of a key given twice the last value counts.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.json_text import accept_repeated_keys, sole_json_value
 from quarry.schemas import CHARACTER_FIELDS
 
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
@@ -18,14 +19,12 @@ _TEXT_FIELDS = ["name", "status", "species", "gender", "image", "url", "created"
 
 def _results(body: Column) -> Column:
     """The body's results array as ARRAY<VARIANT>, or null when the body is not usable JSON."""
-    # The parser stops after the first value.  What follows it must close a list and an object alike, so nothing can follow.
-    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(v, "$[0].results", "array<variant>"))
+    return F.try_variant_get(sole_json_value(body), "$.results", "array<variant>")
 
 
 def check_fetches(pages: DataFrame) -> DataFrame:
     """Every fetch with ``usable`` and ``results_count`` (null unless usable)."""
+    accept_repeated_keys(pages.sparkSession)
     res = _results(F.col("body"))
     usable = (F.col("status_code") == 200) & F.col("body").isNotNull() & res.isNotNull()
     return pages.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
@@ -45,8 +44,16 @@ def collect_pages(pages: DataFrame) -> DataFrame:
     return chosen.select("run_id", "page", "c.fetch_id", "c.fetched_at", "c.results_count", "c.body")
 
 
+def newest_usable_pages(pages: DataFrame) -> DataFrame:
+    """Per page the fetch that :func:`collect_pages` chooses in the newest run with a usable one: run_id, page, body."""
+    newest = check_fetches(pages).where("usable").groupBy("page").agg(
+        F.max_by(F.struct("run_id", "body"), F.struct("run_id", "fetched_at", "fetch_id")).alias("c"))
+    return newest.select("c.run_id", "page", "c.body")
+
+
 def flatten_pages_variant(chosen: DataFrame) -> DataFrame:
     """One row per results element: run_id, page, pos (0-based) and the element as a VARIANT."""
+    accept_repeated_keys(chosen.sparkSession)
     return chosen.select(
         "run_id", "page", F.posexplode(_results(F.col("body"))).alias("pos", "element")
     ).select("run_id", "page", F.col("pos").cast("int").alias("pos"), "element")

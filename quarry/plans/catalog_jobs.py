@@ -2,6 +2,7 @@
 
 extract: pages of a run -> one usable fetch per page -> flatten results ->
          conform to the character schema -> Avro extract (+ quarantine, + missing pages)
+latest:  per page the newest run that has it -> typed table, whatever newer runs failed to fetch
 load:    Avro extract (read with its embedded schema) -> typed table rows,
          creation text parsed to UTC; bad creation text goes to a quarantine;
          the table is created if missing and all its rows replaced.
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.catalog import to_table_rows
-from quarry.operators.pages import check_records, collect_pages, flatten_pages_variant, pages_to_refetch, _record_values
+from quarry.operators.pages import (
+    _record_values, check_records, collect_pages, flatten_pages_variant, newest_usable_pages, pages_to_refetch)
 from quarry.schemas import CHARACTER_AVRO_SCHEMA, CHARACTER_FIELDS, CHARACTER_TABLE_FIELDS
+from quarry.session import cut_lineage
 from quarry.sources.avro import read_avro, write_avro
 from quarry.sources.tables import register_table, write_table
 
@@ -99,3 +102,26 @@ def refresh_catalog(spark: SparkSession, pages: DataFrame, run_id: int, work: st
     ex = ExtractPaths(f"{work}/extract", f"{work}/extract_quarantine", f"{work}/missing_pages")
     extract_catalog(spark, pages, run_id, ex)
     return load_catalog(spark, ex.extract, LoadPaths(f"{work}/table", f"{work}/load_quarantine"))
+
+
+def latest_known_catalog(spark: SparkSession, pages: DataFrame, out: LoadPaths) -> DataFrame:
+    """Replace the character table with what the last run that got each page says; returns the table read back.
+
+    A run that stopped early so leaves the pages that it lacks as they were,
+    while a page that it found empty loses its records.  Of an id found more
+    than once, the record of the greatest run, page and position stays.
+    Records that do not conform, or whose creation text is not an existing
+    instant, go to the quarantine with their run, page and position.
+    """
+    latest_run = pages.agg(F.max("run_id")).first()[0]
+    place = ["run_id", "page", "pos"]
+    checked = cut_lineage(check_records(flatten_pages_variant(newest_usable_pages(pages))))
+    records = to_table_rows(checked.where(F.col("error").isNull()).select(*place, F.to_json("element").alias("record"), *_record_values(F.col("element"))))
+    unfit = checked.where(F.col("error").isNotNull()).select(*place, F.to_json("element").alias("record"), F.col("error").alias("reason"))
+    undated = records.where(~F.col("created_ok")).select(*place, "record", F.lit("created is not a timestamp").alias("reason"))
+    write_table(unfit.unionByName(undated), out.quarantine)
+    kept = records.where("created_ok").groupBy("id").agg(
+        F.max_by(F.struct(*place, *[c for c in CHARACTER_TABLE_FIELDS if c != "id"]), F.struct(*place)).alias("r"))
+    fields = [f"r.{c}" for c in CHARACTER_TABLE_FIELDS if c != "id"]
+    write_table(kept.select("id", "r.run_id", "r.page", (F.col("r.run_id") == F.lit(latest_run)).alias("in_latest_run"), *fields), out.table)
+    return spark.read.parquet(out.table)

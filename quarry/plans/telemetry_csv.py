@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.payload import encode_reading
 from quarry.functions.timecols import event_time, floor_time
-from quarry.operators.csv_readings import check_lines, filter_sensor
+from quarry.operators.csv_readings import check_lines, csv_rejects, filter_sensor
 from quarry.operators.telemetry import is_hot
 from quarry.schemas import RAW_TABLE_FIELDS, READING_KEYS
-from quarry.sources.tables import write_table
+from quarry.sources.tables import replace_named_table, write_table
 
 
 @dataclass(frozen=True)
@@ -56,18 +56,26 @@ def window_table_rows(readings: DataFrame, time_col: str, seconds: int = 60) ->
 
 @dataclass(frozen=True)
 class MonitorTables:
+    """Folders of the monitor's two tables, or with ``named`` their names in the catalog."""
+
     raw: str
     agg: str
+    named: bool = False
+    quarantine: str | None = None
 
 
 def backfill_from_csv(spark: SparkSession, lines: DataFrame, tables: MonitorTables, seconds: int = 60) -> DataFrame:
     """Rebuild both monitor tables from CSV lines, windowing on the readings' own time.
 
     Every typed line counts (repeats included); both tables are replaced, so a
-    rerun gives the same rows.  Returns the aggregate table read back.
+    rerun gives the same rows.  Lines that do not type go to ``tables.quarantine``
+    where it is given.  Returns the aggregate table read back.
     """
     checked = check_lines(lines)
     readings = checked.where(F.col("error").isNull()).withColumn("event_ts", event_time("timestamp"))
-    write_table(raw_table_rows(readings), tables.raw)
-    write_table(window_table_rows(readings, "event_ts", seconds), tables.agg)
-    return spark.read.parquet(tables.agg)
+    replace = replace_named_table if tables.named else write_table
+    replace(raw_table_rows(readings), tables.raw)
+    replace(window_table_rows(readings, "event_ts", seconds), tables.agg)
+    if tables.quarantine:
+        write_table(csv_rejects(lines), tables.quarantine)
+    return spark.table(tables.agg) if tables.named else spark.read.parquet(tables.agg)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import pages as P
+from quarry.operators.drift import schema_drift
 from quarry.plans import catalog_jobs as J
 from quarry.session import new_work_dir, pin_utc
 from quarry.sources.tables import read_table
@@ -59,3 +60,14 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract then load for the latest run: the typed character table, read back."""
     pages = _pages(spark, data_dir)
     return J.refresh_catalog(spark, pages, latest_run(pages), new_work_dir(spark, "refresh"))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that each run's records really hold, and whether the character schema declares them."""
+    return schema_drift(P.flatten_pages_variant(P.collect_pages(_pages(spark, data_dir))))
+
+
+def latest_known_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The character table from the newest run that has each page, complete although the last run stopped early."""
+    work = new_work_dir(spark, "latest-known")
+    return J.latest_known_catalog(spark, _pages(spark, data_dir), J.LoadPaths(f"{work}/table", f"{work}/quarantine"))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import messages as M
+from quarry.operators.clocks import correct_device_clocks as _correct_clocks
+from quarry.operators.silences import silent_sensors_timeline as _silent_timeline
 from quarry.operators import sequences as S
 from quarry.operators import telemetry as T
+from quarry.plans import quarantine as Q
 from quarry.plans.archive import archive_readings as _archive
 from quarry.session import cut_lineage, new_work_dir, pin_utc
 from quarry.sources.tables import read_table
@@ -207,3 +210,21 @@ def temp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.models import temp_forecast as fit
 
     return fit(_readings(spark, data_dir))
+
+
+def silent_sensors_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sensors were silent for over an hour at the same time, and from when to when."""
+    return _silent_timeline(_readings(spark, data_dir))
+
+
+def correct_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings on the broker's clock, each sensor moved by its median delay."""
+    return _correct_clocks(_shared_readings(spark, data_dir, "message_id", "sensor", "event_ts", "publish_ts"))
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings recovered from refused messages that are only loosely typed or carry further keys."""
+    work = new_work_dir(spark, "quarantine")
+    tables = Q.QuarantinePaths(f"{work}/waiting", f"{work}/repaired")
+    Q.fill_quarantine(_messages(spark, data_dir), tables)
+    return Q.repair_quarantine(spark, tables)

@@ -237,3 +237,22 @@ LABELLED_WINDOW_AVERAGES_SQL = _with("""
 SELECT avg(temp) AS avg, strftime(time_bucket(INTERVAL 60 SECOND, publish_ts::TIMESTAMP), '%Y-%m-%dT%H:%M:%S') AS timestamp,
        count(*) AS count
 FROM readings GROUP BY time_bucket(INTERVAL 60 SECOND, publish_ts::TIMESTAMP)""")
+
+
+# Every start of a silence counts one up, every end one down; the running sum holds until the next instant where it changes.
+SILENT_SENSORS_TIMELINE_SQL = _with("""
+SELECT ts AS start_ts, next_ts AS end_ts, open AS silent_sensors FROM (
+  SELECT ts, sum(step) OVER (ORDER BY ts) AS open, lead(ts) OVER (ORDER BY ts) AS next_ts FROM (
+    SELECT ts, sum(step) AS step FROM (
+      SELECT unnest([{'ts': prev, 'step': 1}, {'ts': publish_ts, 'step': -1}], recursive := true) FROM (
+        SELECT publish_ts, lag(publish_ts) OVER (PARTITION BY translate(trim(sensor, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+          'abcdefghijklmnopqrstuvwxyz') ORDER BY publish_ts) AS prev FROM readings)
+      WHERE epoch_us(publish_ts) - epoch_us(prev) > 3600000000)
+    GROUP BY ts HAVING sum(step) <> 0))
+WHERE open > 0""")
+
+CORRECT_DEVICE_CLOCKS_SQL = _with("""
+SELECT message_id, sensor, event_ts, offset_us, make_timestamp(epoch_us(event_ts) + offset_us) AS corrected_ts
+FROM readings JOIN (
+  SELECT sensor, quantile_disc(epoch_us(publish_ts) - epoch_us(event_ts), 0.5) AS offset_us FROM readings GROUP BY sensor)
+USING (sensor)""")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +49,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def move_into(spark: SparkSession, source: str, target: str, new_name: Callable[[str], str | None]) -> None:
+    """Move the files of one folder into another under new names (None: leave it there).  A file that exists already is left alone."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in files.listStatus(path(source)):
+        name = new_name(status.getPath().getName())
+        if name and not files.exists(path(target, name)) and not files.rename(status.getPath(), path(target, name)):
+            raise OSError(f"{status.getPath()} could not be moved to {target}/{name}")

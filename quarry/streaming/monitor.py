@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quarry.operators.messages import check_messages
 from quarry.operators.telemetry import is_hot
 from quarry.schemas import RAW_TABLE_FIELDS
+from quarry.streaming.named_tables import append_to_table
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,13 @@ class MonitorConfig:
 
 @dataclass(frozen=True)
 class MonitorPaths:
+    """Folders of the outputs.  With ``named``, raw and agg are names of catalog tables instead, which keep the rows that they hold."""
+
     raw: str
     agg: str
     quarantine: str
     checkpoints: str
+    named: bool = False
 
 
 def decoded_stream(stream: DataFrame) -> DataFrame:
@@ -61,6 +65,8 @@ def hot_readings_writer(stream: DataFrame, paths: MonitorPaths, cfg: MonitorConf
     rows = r.where(is_hot("temp", cfg.threshold)).select(
         *[F.col("event_ts").alias(c) if c == "timestamp" else F.col(c) for c in RAW_TABLE_FIELDS]
     )
+    if paths.named:
+        return append_to_table(rows, paths.raw, f"{paths.checkpoints}/raw", RAW_TABLE_FIELDS)
     return _append(rows, paths.raw, f"{paths.checkpoints}/raw")
 
 
@@ -71,11 +77,13 @@ def window_writer(stream: DataFrame, paths: MonitorPaths, cfg: MonitorConfig = M
     agg = r.groupBy(F.window(cfg.time_col, f"{cfg.window_seconds} seconds").alias("w")).agg(
         F.avg("temp").alias("avg"), F.count(F.lit(1)).alias("count")
     ).select(F.col("w.start").alias("timestamp"), "avg", "count")
+    if paths.named:
+        return append_to_table(agg, paths.agg, f"{paths.checkpoints}/agg", ["timestamp"])
     return _append(agg, paths.agg, f"{paths.checkpoints}/agg")
 
 
 def quarantine_writer(stream: DataFrame, paths: MonitorPaths) -> DataStreamWriter:
-    keep = [c for c in ["delivery_seq", "message_id", "publish_ts", "ordering_key", "source_file", "line_no"]
+    keep = [c for c in ["delivery_seq", "message_id", "publish_ts", "ordering_key", "source_file", "line_no", "payload"]
             if c in stream.columns]
     bad = check_messages(stream).where(F.col("error").isNotNull()).select(*keep, F.col("error").alias("reason"))
     return _append(bad, paths.quarantine, f"{paths.checkpoints}/quarantine")

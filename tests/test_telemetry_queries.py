@@ -34,6 +34,8 @@ CASES = [
     ("late_readings", (), ()),
     ("stamp_processing_time", (), ()),
     ("labelled_window_averages", (), ()),
+    ("silent_sensors_timeline", (), ()),
+    ("correct_device_clocks", (), ()),
 ]
 
 
