@@ -75,12 +75,14 @@ def dedupe_csv_readings(readings: DataFrame) -> DataFrame:
 
 
 def csv_file_summary(lines: DataFrame) -> DataFrame:
-    checked = check_lines(lines)
-    ok = F.col("error").isNull()
+    """Per file its data lines, how many of them type, and the sensors and time range of those; a file with only a header has zeros."""
+    files = lines.where(F.col("line_no") <= 1).select("source_file", F.lit(False).alias("_data"))
+    checked = check_lines(lines).withColumn("_data", F.lit(True)).unionByName(files, allowMissingColumns=True)
+    ok = F.col("_data") & F.col("error").isNull()
     return checked.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count(F.when(F.col("_data"), 1)).alias("data_lines"),
         F.count(F.when(ok, 1)).alias("accepted"),
-        F.count(F.when(~ok, 1)).alias("rejected"),
+        F.count("error").alias("rejected"),
         F.count_distinct(F.when(ok, F.col("sensor"))).alias("sensors"),
         F.min(F.when(ok, F.col("timestamp"))).alias("_lo"),
         F.max(F.when(ok, F.col("timestamp"))).alias("_hi"),
