@@ -4,7 +4,12 @@ Two sets that are similar enough differ in at most k elements.  The elements are
 dealt to more than k parts by hash, so some parts of the two sets are equal, and
 the hash of an equal part is a signature that both sets have.  Sets are compared
 only in bands of nearly equal size, as k follows from the size.  Where k is small
-the signatures cover every three of k + 3 parts, which makes them more selective.
+the signatures cover every three of k + 3 parts, which makes them more selective,
+and where it is one they are the set itself and the set without each element.
+
+In a large group of near copies, most pairs that share a signature lie just
+below the limit.  They are not listed: a task goes through the members of a
+signature and gives out only as many pairs as it takes to connect them.
 """
 
 from __future__ import annotations
@@ -12,11 +17,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_grams import batches_of
@@ -29,6 +34,12 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Up to so many differing elements, signatures cover subsets of parts; beyond, single parts.
 SMALL_DIFFERENCE = 4
 
+#: Sets whose equal parts may all be empty are dealt again, up to so many times in all.
+DEALS = 4
+
+#: Members of a signature that one task compares with each other or with so many others.
+BLOCK = 4096
+
 #: Size of the sketch that rules out most pairs before their sets are compared.
 PARITY_BITS = 2048
 
@@ -66,33 +77,43 @@ def totals(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     return low + (high << np.uint64(32))
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, texts: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def signatures(text: np.ndarray, shingle: np.ndarray, texts: int, similarity: float, deal: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """(text, signature) of sets given as by shingle_sets."""
     sizes = np.bincount(text, minlength=texts)
     step = math.log(1 / similarity)
     band = np.where(sizes > 0, np.floor(np.log(np.maximum(sizes, 1)) / step + 1e-9), -9).astype(np.int64)
-    out = []
+    out, again = [], np.zeros(texts, dtype=bool)
     for down in (0, 1):  # a band is compared with itself and the next, so each set takes part twice
         scheme = band - down
         differ = np.floor(2 * np.exp(step * (scheme + 2)) * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
+        salt = mix(scheme.astype(np.uint64) * np.uint64(1_000_003) + np.uint64(deal << 40))
+
+        whole = totals(mix(shingle), text, texts)
+        tiny = (differ <= 1) & (sizes > 0)
+        own = np.flatnonzero(tiny[text])
+        out += [(np.flatnonzero(tiny), mix(whole + salt)[tiny]), (text[own], mix((whole + salt)[text[own]] - mix(shingle[own])))]
+
         small = differ <= SMALL_DIFFERENCE
-        parts = np.where(sizes > 0, differ + np.where(small, 3, 2), 0)
+        parts = np.where((sizes > 0) & ~tiny, differ + np.where(small, 3, 2), 0)
         first = np.cumsum(parts) - parts
-        part = first[text] + (mix(shingle + np.uint64(7)) % parts[text].astype(np.uint64)).astype(np.int64)
-        content = totals(mix(shingle + np.uint64(99)), part, int(parts.sum()))
+        dealt = np.flatnonzero(~tiny[text])
+        part = first[text[dealt]] + (mix(shingle[dealt] + np.uint64(7 + 1000 * deal)) % parts[text[dealt]].astype(np.uint64)).astype(np.int64)
+        content = totals(mix(shingle[dealt] + np.uint64(99)), part, int(parts.sum()))
         owner = np.repeat(np.arange(texts), parts)
-        number = (np.arange(len(owner)) - first[owner]).astype(np.uint64)
-        salt = mix(scheme[owner].astype(np.uint64) * np.uint64(1_000_003) + number)
+        salted = mix(content + salt[owner] + (np.arange(len(owner)) - first[owner]).astype(np.uint64))
+        again |= np.bincount(owner[content == 0], minlength=texts) >= np.where(small, 3, 2)
         single = ~small[owner] & (content != 0)
-        out.append((owner[single], mix(content[single] + salt[single])))
-        for k in range(SMALL_DIFFERENCE + 1):
-            own = np.flatnonzero(small & (differ == k) & (sizes > 0))
-            table = mix(content + salt)[first[own][:, None] + np.arange(k + 3)] if len(own) else None
-            filled = content[first[own][:, None] + np.arange(k + 3)] != 0 if len(own) else None
-            for some in combinations(range(k + 3), 3) if len(own) else ():
-                some = list(some)
-                use = filled[:, some].any(axis=1)
-                out.append((own[use], mix(table[use][:, some].sum(axis=1, dtype=np.uint64) + np.uint64(sum(1 << i for i in some)))))
+        out.append((owner[single], salted[single]))
+        for k in range(2, SMALL_DIFFERENCE + 1):
+            own = np.flatnonzero((differ == k) & (sizes > 0))
+            if len(own):
+                place = first[own][:, None] + np.arange(k + 3)
+                table, filled = salted[place], content[place] != 0
+                for some in map(list, combinations(range(k + 3), 3)):
+                    use = filled[:, some].any(axis=1)
+                    out.append((own[use], mix(table[use][:, some].sum(axis=1, dtype=np.uint64) + np.uint64(sum(1 << i for i in some)))))
+    if deal + 1 < DEALS and again.any():
+        out.append(signatures(text[again[text]], shingle[again[text]], texts, similarity, deal + 1))
     return np.concatenate([o for o, _ in out]), np.concatenate([s for _, s in out])
 
 
@@ -103,24 +124,70 @@ def parities(text: np.ndarray, shingle: np.ndarray, texts: int) -> list[bytes]:
     return [row.tobytes() for row in np.packbits(odd.reshape(texts, PARITY_BITS), axis=1)]
 
 
-def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of digests that may reach the similarity: bins whose parities differ are at most as many as the elements that do."""
-    left, right = (classes.select(F.col("digest").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("parity").alias(f"p{x}")) for x in "ab")
-
-    def keep(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            one, other = (np.frombuffer(b"".join(part[x]), dtype=np.uint64).reshape(len(part), -1) for x in ("pa", "pb"))
-            differ = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
-            yield part.loc[differ * (100 + percent) <= (part["na"] + part["nb"]) * (100 - percent), ["a", "b"]]
+def connecting_pairs(sketches: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int, tries: int) -> list[tuple[int, int]]:
+    """Pairs that connect all components between which a pair may reach the similarity; each component is met by up to ``tries`` pairs.
 
-    return pairs.join(left, "a").join(right, "b").mapInPandas(keep, "a long, b long")
+    A pair may reach it when the bins whose parities differ are at most as many
+    as the elements that may.  Members met early in the order given are compared
+    with all others, later ones only with those not yet connected.
+    """
+    _, component = np.unique(component, return_inverse=True)
+    met, reached = np.zeros(component.max() + 1, dtype=np.int64), np.zeros(component.max() + 1, dtype=bool)
+    waiting, pairs = np.ones(len(sizes), dtype=bool), []
+    for start in range(len(sizes)):
+        queue = [start] if waiting[start] and not reached[component[start]] else []
+        if queue:
+            reached[component[start]] = True
+            queue = np.flatnonzero(component == component[start]).tolist()
+        while queue:
+            one = queue.pop(0)
+            waiting[one] = False
+            others = np.flatnonzero(waiting & (met[component] < tries) & (component != component[one]))
+            differ = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+            for other in others[differ * (100 + percent) <= (sizes[others] + sizes[one]) * (100 - percent)].tolist():
+                to = component[other]
+                if met[to] < tries:
+                    met[to] += 1
+                    pairs.append((one, other))
+                    if not reached[to]:
+                        reached[to] = True
+                        queue += np.flatnonzero(component == to).tolist()
+    return pairs
+
+
+def candidates(members: DataFrame, percent: int, tries: int) -> DataFrame:
+    """(signature, a, b): the connecting pairs of each signature's ``members`` (signature, total, digest, component, weight, n_shingles, parity)."""
+    blocks = F.ceil(F.col("total") / BLOCK)
+    own = F.pmod("digest", blocks)
+    # A member of a signature with many is compared with those of its own block and of each other block.
+    beside = F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high"))))
+    groups = members.withColumn("_block", beside).select("signature", "_block.low", "_block.high", "digest", "component", "weight", "n_shingles", "parity")
+    key = ["signature", "low", "high"]
+
+    def connect(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left = None
+        for part in chain(parts, [None]):
+            rows = part if left is None else left if part is None else pd.concat([left, part], ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            cuts = np.flatnonzero(np.append(True, (rows[key].to_numpy()[1:] != rows[key].to_numpy()[:-1]).any(axis=1))).tolist()
+            left = rows.iloc[cuts[-1] :]  # its group may go on
+            if part is None:
+                cuts.append(len(rows))
+            sketches = np.frombuffer(b"".join(rows["parity"]), dtype=np.uint64).reshape(len(rows), -1)
+            sizes, component, digest, signature = (rows[c].to_numpy() for c in ("n_shingles", "component", "digest", "signature"))
+            found = [(a + i, a + j) for a, b in zip(cuts, cuts[1:]) if b - a > 1
+                     for i, j in connecting_pairs(sketches[a:b], sizes[a:b], component[a:b], percent, tries)]
+            if found:
+                one, other = np.array(found).T
+                yield pd.DataFrame({"signature": signature[one], "a": np.minimum(digest[one], digest[other]), "b": np.maximum(digest[one], digest[other])})
+
+    order = groups.repartition(*key).sortWithinPartitions(*key, F.desc("weight"), "digest").drop("weight")
+    return order.mapInPandas(connect, "signature long, a long, b long")
 
 
 def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of digests whose sets reach the similarity."""
-    pairs = cut_lineage(plausible(pairs, classes, percent))
-    if pairs.isEmpty():
-        return pairs
 
     def make(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -146,9 +213,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     their sets have a Jaccard similarity of at least ``percent`` hundredths.
     Words and shingles are told apart by 64-bit hashes.
 
-    Rows with equal sets are one class, known by the digest of its set.  Of the classes that share a signature, each is first compared with the
-    first of them; what this leaves in different groups is then compared pair
-    by pair, so no link between groups is lost.
+    Rows with equal sets are one class, known by the digest of its set.  The
+    classes that share a signature are connected by as few pairs as possible,
+    chosen by sketches, and these pairs are then compared exactly.  Where one
+    turns out below the limit, the signature's classes are gone through again
+    with eight times as many pairs for each group that is still apart.  The
+    last time that is all pairs of groups, so no link between groups is lost.
 
     Returns row_no, doc_id, n_shingles, component_id (the smallest doc_id in the
     group; a row without links has its own) and group (a number that stands for it; null without words).
@@ -179,18 +249,29 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("digest").agg(
         F.min("row_no").alias("row_no"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")))
 
-    same = Window.partitionBy("signature")
-    shared = texts.select("text").mapInPandas(sign, "signature long, digest long")
-    shared = shared.withColumn("first", F.min("digest").over(same)).withColumn("last", F.max("digest").over(same))
-    shared = cut_lineage(shared.where("first < last").select("signature", "first", "digest").distinct())
-    links = cut_lineage(verified(shared.where("digest > first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct(), classes, texts, width, percent))
-    groups = link_components(links)
-    apart = shared.join(groups, shared.digest == groups.id, "left").select("signature", "first", "digest", F.coalesce("component", "digest").alias("component"))
-    mixed = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    apart = cut_lineage(apart.join(mixed.select("signature"), "signature", "left_semi"))
-    left, right = (apart.where("digest > first").select("signature", F.col("digest").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    more = left.join(right, "signature").where("a < b and ca <> cb").select("a", "b").distinct()
-    groups = link_components(links.unionByName(verified(more, classes, texts, width, percent)))
+    shared = cut_lineage(texts.select("text").mapInPandas(sign, "signature long, digest long").distinct())
+    # Near copies share many signatures with the same members; one of those is enough.
+    held = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("total"), F.bit_xor(F.xxhash64("digest")).alias("all")).where("total > 1")
+    held = held.groupBy("total", "all").agg(F.min("signature").alias("signature")).drop("all")
+    members = cut_lineage(shared.join(held, "signature"))
+    weights = members.groupBy("digest").agg(F.count(F.lit(1)).alias("weight"))
+    known = classes.join(weights, "digest").select("digest", "weight", "n_shingles", "parity")
+    links, groups, tries = None, members.select(F.col("digest").alias("id"), F.col("digest").alias("component")).distinct(), 1
+    while True:
+        placed = members.join(groups, members.digest == groups.id).drop("id").join(known, "digest")
+        found = cut_lineage(candidates(placed, percent, tries))
+        pairs = found.select("a", "b").distinct()
+        true = cut_lineage(verified(pairs, classes, texts, width, percent))
+        links = true if links is None else links.unionByName(true)
+        linked = link_components(links)
+        groups = cut_lineage(known.select(F.col("digest").alias("id")).join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+        refuted = found.join(true, ["a", "b"], "left_anti").select("signature").distinct()
+        members = members.join(refuted.join(held.where(F.col("total") > tries), "signature", "left_semi"), "signature", "left_semi")
+        apart = members.join(groups, members.digest == groups.id).groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = cut_lineage(members.join(apart.where("low < high"), "signature", "left_semi"))
+        if members.isEmpty():
+            break
+        tries *= 8
 
     placed = classes.join(groups, classes.digest == groups.id, "left").withColumn("component", F.coalesce("component", "digest"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
