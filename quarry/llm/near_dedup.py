@@ -34,8 +34,9 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Up to so many differing elements, signatures cover subsets of parts; beyond, single parts.
 SMALL_DIFFERENCE = 4
 
-#: Sets whose equal parts may all be empty are dealt again, up to so many times in all.
-DEALS = 4
+#: Sets whose equal parts may all be empty are dealt again, up to so many times in all.  With more than SURE_PARTS parts
+#: that takes as many differences as parts, each in a part of its own, which happens less than once in 10^7 pairs.
+DEALS, SURE_PARTS = 4, 20
 
 #: Members of a signature that one task compares with each other or with so many others.
 BLOCK = 4096
@@ -101,7 +102,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, texts: int, similarity: fl
         content = totals(mix(shingle[dealt] + np.uint64(99)), part, int(parts.sum()))
         owner = np.repeat(np.arange(texts), parts)
         salted = mix(content + salt[owner] + (np.arange(len(owner)) - first[owner]).astype(np.uint64))
-        again |= np.bincount(owner[content == 0], minlength=texts) >= np.where(small, 3, 2)
+        again |= (np.bincount(owner[content == 0], minlength=texts) >= np.where(small, 3, 2)) & (parts <= SURE_PARTS)
         single = ~small[owner] & (content != 0)
         out.append((owner[single], salted[single]))
         for k in range(2, SMALL_DIFFERENCE + 1):
@@ -249,7 +250,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("digest").agg(
         F.min("row_no").alias("row_no"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")))
 
-    shared = cut_lineage(texts.select("text").mapInPandas(sign, "signature long, digest long").distinct())
+    # Without this filter Spark adds one to a single side of the join below, and then signs all texts twice.
+    shared = texts.select("text").mapInPandas(sign, "signature long, digest long").where("signature is not null").repartition("signature").distinct()
     # Near copies share many signatures with the same members; one of those is enough.
     held = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("total"), F.bit_xor(F.xxhash64("digest")).alias("all")).where("total > 1")
     held = held.groupBy("total", "all").agg(F.min("signature").alias("signature")).drop("all")
@@ -266,7 +268,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
         linked = link_components(links)
         groups = cut_lineage(known.select(F.col("digest").alias("id")).join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
         refuted = found.join(true, ["a", "b"], "left_anti").select("signature").distinct()
-        members = members.join(refuted.join(held.where(F.col("total") > tries), "signature", "left_semi"), "signature", "left_semi")
+        members = members.where(F.col("total") > tries).join(refuted, "signature", "left_semi")
         apart = members.join(groups, members.digest == groups.id).groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = cut_lineage(members.join(apart.where("low < high"), "signature", "left_semi"))
         if members.isEmpty():
