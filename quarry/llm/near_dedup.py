@@ -125,12 +125,13 @@ def parities(text: np.ndarray, shingle: np.ndarray, texts: int) -> list[bytes]:
     return [row.tobytes() for row in np.packbits(odd.reshape(texts, PARITY_BITS), axis=1)]
 
 
-def connecting_pairs(sketches: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int, tries: int) -> list[tuple[int, int]]:
+def connecting_pairs(sketches: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int, tries: int) -> tuple[list[tuple[int, int]], bool]:
     """Pairs that connect all components between which a pair may reach the similarity; each component is met by up to ``tries`` pairs.
 
     A pair may reach it when the bins whose parities differ are at most as many
     as the elements that may.  Members met early in the order given are compared
-    with all others, later ones only with those not yet connected.
+    with all others, later ones only with those not yet connected.  Also tells
+    whether a component was met so often that further pairs may be left out.
     """
     _, component = np.unique(component, return_inverse=True)
     met, reached = np.zeros(component.max() + 1, dtype=np.int64), np.zeros(component.max() + 1, dtype=bool)
@@ -153,11 +154,11 @@ def connecting_pairs(sketches: np.ndarray, sizes: np.ndarray, component: np.ndar
                     if not reached[to]:
                         reached[to] = True
                         queue += np.flatnonzero(component == to).tolist()
-    return pairs
+    return pairs, bool((met >= tries).any())
 
 
 def candidates(members: DataFrame, percent: int, tries: int) -> DataFrame:
-    """(signature, a, b): the connecting pairs of each signature's ``members`` (signature, total, digest, component, weight, n_shingles, parity)."""
+    """(signature, a, b, more): the connecting pairs of each signature's ``members`` (signature, total, digest, component, weight, n_shingles, parity)."""
     blocks = F.ceil(F.col("total") / BLOCK)
     own = F.pmod("digest", blocks)
     # A member of a signature with many is compared with those of its own block and of each other block.
@@ -177,14 +178,17 @@ def candidates(members: DataFrame, percent: int, tries: int) -> DataFrame:
                 cuts.append(len(rows))
             sketches = np.frombuffer(b"".join(rows["parity"]), dtype=np.uint64).reshape(len(rows), -1)
             sizes, component, digest, signature = (rows[c].to_numpy() for c in ("n_shingles", "component", "digest", "signature"))
-            found = [(a + i, a + j) for a, b in zip(cuts, cuts[1:]) if b - a > 1
-                     for i, j in connecting_pairs(sketches[a:b], sizes[a:b], component[a:b], percent, tries)]
+            found = []
+            for a, b in zip(cuts, cuts[1:]):
+                if (component[a:b] != component[a]).any():
+                    pairs, more = connecting_pairs(sketches[a:b], sizes[a:b], component[a:b], percent, tries)
+                    found += [(a + i, a + j, more) for i, j in pairs]
             if found:
-                one, other = np.array(found).T
-                yield pd.DataFrame({"signature": signature[one], "a": np.minimum(digest[one], digest[other]), "b": np.maximum(digest[one], digest[other])})
+                one, other, more = np.array(found).T
+                yield pd.DataFrame({"signature": signature[one], "a": np.minimum(digest[one], digest[other]), "b": np.maximum(digest[one], digest[other]), "more": more > 0})
 
     order = groups.repartition(*key).sortWithinPartitions(*key, F.desc("weight"), "digest").drop("weight")
-    return order.mapInPandas(connect, "signature long, a long, b long")
+    return order.mapInPandas(connect, "signature long, a long, b long, more boolean")
 
 
 def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -218,8 +222,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     classes that share a signature are connected by as few pairs as possible,
     chosen by sketches, and these pairs are then compared exactly.  Where one
     turns out below the limit, the signature's classes are gone through again
-    with eight times as many pairs for each group that is still apart.  The
-    last time that is all pairs of groups, so no link between groups is lost.
+    with 64 times as many pairs for each group that is still apart, until none
+    that may be linked is left out, so no link between groups is lost.
 
     Returns row_no, doc_id, n_shingles, component_id (the smallest doc_id in the
     group; a row without links has its own) and group (a number that stands for it; null without words).
@@ -267,13 +271,11 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
         links = true if links is None else links.unionByName(true)
         linked = link_components(links)
         groups = cut_lineage(known.select(F.col("digest").alias("id")).join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
-        refuted = found.join(true, ["a", "b"], "left_anti").select("signature").distinct()
-        members = members.where(F.col("total") > tries).join(refuted, "signature", "left_semi")
-        apart = members.join(groups, members.digest == groups.id).groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = cut_lineage(members.join(apart.where("low < high"), "signature", "left_semi"))
+        unsettled = found.where("more").join(true, ["a", "b"], "left_anti").select("signature").distinct()
+        members = cut_lineage(members.join(unsettled, "signature", "left_semi"))
         if members.isEmpty():
             break
-        tries *= 8
+        tries *= 64
 
     placed = classes.join(groups, classes.digest == groups.id, "left").withColumn("component", F.coalesce("component", "digest"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
