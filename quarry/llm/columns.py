@@ -23,18 +23,27 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def rows_of_files(docs: DataFrame, *columns: Column | str, name: str = "row_no") -> DataFrame:
     """The columns of ``docs``, rows of Parquet files, with a number that is the same in every scan.
 
     It follows from the file's place among the sorted names and the row's place
     in the file, not from how Spark splits the files into tasks.
     """
-    file = F.col("_metadata.file_path").alias("_file")
-    names = sorted(row["_file"] for row in docs.select(file).distinct().collect())
-    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_file_no long, _file string")
-    placed = docs.select(file, F.col("_metadata.row_index").alias("_index"), *columns)
-    number = F.shiftleft("_file_no", 40) + F.col("_index")
-    return placed.join(F.broadcast(files), "_file").select(number.alias(name), *placed.columns[2:])
+    file, index = free_name(docs, "_file"), free_name(docs, "_index")
+    path = F.col("_metadata.file_path").alias(file)
+    names = sorted(row[file] for row in docs.select(path).distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), f"{file}_no long, {file} string")
+    placed = docs.select(path, F.col("_metadata.row_index").alias(index), *columns)
+    number = F.shiftleft(files[f"{file}_no"], 40) + placed[index]
+    return placed.join(F.broadcast(files), file).select(number.alias(name), *[placed[column] for column in placed.columns[2:]])
 
 
 def numbered_rows(df: DataFrame, *columns: Column | str) -> DataFrame:
