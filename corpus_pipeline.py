@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, kneser_ney, near_dedup, pieces, source_mix
-from quarry.llm.columns import rows_of_files
+from quarry.llm.columns import free_name, rows_of_files
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 
 def _rows(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     """The rows of ``docs`` with the given numbers (column row_no, from rows_of_files), as often as given."""
-    return rows_of_files(docs, "*", name="_row").join(numbers.select(F.col("row_no").alias("_row")), "_row").drop("_row")
+    name = free_name(docs, "_row")
+    return rows_of_files(docs, "*", name=name).join(numbers.select(F.col("row_no").alias(name)), name).drop(name)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
