@@ -2,10 +2,12 @@
 
 Every window contains short grams, and the one with the smallest hash anchors
 it, so equal windows have equal anchors.  Neighbouring windows mostly share an
-anchor and travel as one stretch: its gram, a hash of its content and its place.
-Stretches split by their gram first and by their whole content next; only where
-one gram has several contents are single windows looked at.  No text or group of
-copies is gathered: all steps are aggregations and joins on hashes.
+anchor and travel as one stretch.  Pieces of text meet by a core that all their
+windows contain: first stretches by their gram, then, only where one gram has
+several contents, blocks of neighbouring windows by the text they have in
+common, and last the single windows of blocks that still differ.  Equal pieces
+of one batch are settled before they are shuffled, so no task gathers a text or
+passage that occurs very often.
 """
 
 from __future__ import annotations
@@ -15,12 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import rows_of_files, whole_text
 from quarry.llm.near_dedup import mix
-from quarry.session import cut_lineage
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = 0x9E3779B97F4A7C15
@@ -66,26 +67,29 @@ def least_in_windows(keys: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first window, windows) of spans packed into one integer each."""
+    return spans >> 32, spans & 0xFFFFFFFF
+
+
 def stretches(line: Line, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """(text, first window, windows, gram hash, content hash) of each stretch of windows with one anchor."""
+    """(text, first window, windows, place of the gram after it, gram hash, content hash) of each stretch of windows with one anchor."""
     n = len(line.sums) - 1
-    if n < window:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+    text = np.repeat(np.arange(len(line.lengths)), line.lengths)
+    start = np.flatnonzero(text[: max(n - window + 1, 0)] == text[window - 1 :])
+    if not len(start):
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(4)) + tuple(np.zeros(0, dtype=np.uint64) for _ in range(2))
     places = np.arange(n - gram + 1)
     grams = line.spans(places, places + gram)
     bits = np.uint64(int(n).bit_length())
     keys = ((mix(grams) >> bits) << bits) | places.astype(np.uint64)
     anchor = (least_in_windows(keys, window - gram + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    text = np.repeat(np.arange(len(line.lengths)), line.lengths)
-    start = np.flatnonzero(text[: n - window + 1] == text[window - 1 :])
-    if not len(start):
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
     anchor, text = anchor[start], text[start]
     first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
     count = np.diff(np.append(first, len(start)))
     low = start[first]
     content = line.spans(low, low + count - 1 + window)
-    return text[first], low - line.begin[text[first]], count, grams[anchor[first]], content
+    return text[first], low - line.begin[text[first]], count, anchor[first] - low, grams[anchor[first]], content
 
 
 def _lines(part: pd.DataFrame, tokens: Tokens) -> Iterator[tuple[pd.DataFrame, Line]]:
@@ -100,64 +104,129 @@ def _lines(part: pd.DataFrame, tokens: Tokens) -> Iterator[tuple[pd.DataFrame, L
             rows, held, total = [], [], 0
 
 
-def repeated_windows(texts: DataFrame, tokens: Tokens, window: int, gram: int, keep_first: bool) -> DataFrame:
-    """row_no, runs: for each text the runs (first window, windows) of its windows that occur elsewhere too.
+PIECE = "core long, content long, rank long, row_no long, span long"
+
+
+def settled(core: np.ndarray, content: np.ndarray, rank: np.ndarray, row_no: np.ndarray, span: np.ndarray, keep_first: bool, **more: np.ndarray) -> pd.DataFrame:
+    """Pieces as rows of PIECE, of which equal ones need not meet any more.
+
+    All but the first of equal pieces are repeated for certain.  They get no
+    content, and a core of their own that spreads them over all tasks.
+    """
+    core, content = core.view(np.int64), content.view(np.int64)
+    order = np.lexsort((span, row_no, rank, content, core))
+    same = (core[order[1:]] == core[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+    again = np.zeros(len(order), dtype=bool)
+    again[order[1:]] = same
+    known = again.copy()
+    if not keep_first:
+        known[order[:-1]] |= same
+    pieces = pd.DataFrame({"core": core, "content": pd.array(content, dtype="Int64"), "rank": rank, "row_no": row_no, "span": span, **more})
+    return pd.concat([pieces[~again], repeated_pieces(row_no[known], span[known])])
+
+
+def repeated_pieces(row_no: np.ndarray, span: np.ndarray) -> pd.DataFrame:
+    """Rows of PIECE for windows that are known to be repeated."""
+    core = mix(mix(row_no.astype(np.uint64)) + span.astype(np.uint64)).view(np.int64)
+    return pd.DataFrame({"core": core, "content": pd.array([pd.NA] * len(core), dtype="Int64"), "rank": 0, "row_no": row_no, "span": span})
+
+
+def compared(pieces: DataFrame, keep_first: bool) -> DataFrame:
+    """The pieces that are repeated, and those that are open: the first of each content where a core has several."""
+    group = Window.partitionBy("core")
+    order = group.orderBy("content", "rank", "row_no", "span")
+    again = F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False))
+    followed = F.coalesce(F.lead("content").over(order) == F.col("content"), F.lit(False))
+    repeated = F.col("content").isNull() | again | (F.lit(not keep_first) & followed)
+    several = F.coalesce(F.min("content").over(group) < F.max("content").over(group), F.lit(False))
+    return pieces.select("*", repeated.alias("repeated"), (several & ~again).alias("open")).where("repeated or open")
+
+
+def merged(spans: np.ndarray) -> np.ndarray:
+    """Packed runs of one text, with those that touch or overlap made one."""
+    low, n = unpacked(np.sort(spans))
+    if not len(low):
+        return low
+    end = np.maximum.accumulate(low + n)
+    first = np.flatnonzero(np.append(True, low[1:] > end[:-1]))
+    return (low[first] << 32) | (end[np.append(first[1:], len(low)) - 1] - low[first])
+
+
+def repeated_windows(texts: DataFrame, tokens: Tokens, window: int, gram: int, block: int, keep_first: bool) -> DataFrame:
+    """row_no, runs: for each text the runs (packed: first window, windows) of its windows that occur elsewhere too.
 
     ``texts`` has row_no, doc_id, text.  With ``keep_first`` the earliest
     occurrence, by doc_id, row_no and place, does not count as repeated.
+    ``block`` is how many neighbouring windows are compared at once.
     """
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The stretches of each text."""
         for part in parts:
             for rows, line in _lines(part, tokens):
-                text, low, count, grams, content = stretches(line, window, gram)
-                yield pd.DataFrame({"row_no": rows["row_no"].to_numpy()[text], "doc_id": rows["doc_id"].array[text], "low": low, "n": count,
-                                    "gram": grams.view(np.int64), "content": content.view(np.int64)})
-
-    place = F.struct("doc_id", "row_no", "low", "n")
-    cuts = texts.mapInPandas(cut, "row_no long, doc_id long, low int, n int, gram long, content long")
-    contents = cuts.groupBy("content", "gram").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    grams = contents.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.sum("times").alias("all")).where("all > 1")
-    contents = cut_lineage(contents.join(grams.select("gram", (F.col("a") < F.col("b")).alias("several")), "gram").select("content", "first", "times", "several"))
-
-    again = contents.where("times > 1").select("content", F.col("first.row_no").alias("first_row"), F.col("first.low").alias("first_low"))
-    whole = cuts.select("content", "row_no", "low", "n").join(again, "content")
-    if keep_first:
-        whole = whole.where("row_no <> first_row or low <> first_low")
+                text, low, n, lead, grams, content = stretches(line, window, gram)
+                rank, row_no = rows["rank"].to_numpy()[text], rows["row_no"].to_numpy()[text]
+                yield settled(grams, content, rank, row_no, (low << 32) | n, keep_first, lead=pd.array(lead, dtype="Int64"))
 
     def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each window of the stretches listed with a text."""
+        """The blocks of open stretches, each with short hashes of its windows."""
         for part in parts:
-            part = part.reset_index(drop=True)
             for rows, line in _lines(part, tokens):
-                low, n, owner = [], [], []
-                for k, listed in enumerate(rows["listed"]):
-                    low += [x["low"] for x in listed]
-                    n += [x["n"] for x in listed]
-                    owner += [k] * len(listed)
-                low, n, owner = (np.array(x, dtype=np.int64) for x in (low, n, owner))
-                at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                owner = np.repeat(owner, n)
-                begin = at + line.begin[owner]
-                yield pd.DataFrame({"row_no": rows["row_no"].to_numpy()[owner], "doc_id": rows["doc_id"].array[owner], "low": at, "content": line.spans(begin, begin + window).view(np.int64)})
-
-    listed = contents.where("several").groupBy(F.col("first.row_no").alias("row_no")).agg(F.collect_list(F.struct("first.low", "first.n")).alias("listed"))
-    single = cut_lineage(texts.join(listed, "row_no").select("row_no", "doc_id", "text", "listed").mapInPandas(split, "row_no long, doc_id long, low int, content long"))
-    twice = single.groupBy("content").agg(F.min(F.struct("doc_id", "row_no", "low")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    single = single.join(twice, "content")
-    if keep_first:
-        single = single.where("row_no <> first.row_no or low <> first.low")
-    runs = whole.select("row_no", "low", "n").unionByName(single.select("row_no", "low", F.lit(1).alias("n")))
-    return runs.groupBy("row_no").agg(F.collect_list(F.struct("low", "n")).alias("runs"))
-
-
-def covered(runs: list, length: int, window: int) -> np.ndarray:
-    """Which of ``length`` tokens lie in a window of the runs."""
+                row_no, rank = rows["row_no"].to_numpy(), rows["rank"].to_numpy()
+                runs = [merged(np.asarray(spans, dtype=np.int64)) for spans in rows["repeated"]]
+                yield repeated_pieces(np.repeat(row_no, [len(r) for r in runs]), np.concatenate(runs)).assign(windows=None)
+                owner = np.repeat(np.arange(len(rows)), [len(spans) for spans in rows["open"]])
+                if not len(owner):
+                    continue
+                low, n = unpacked(np.concatenate([np.asarray(spans, dtype=np.int64) for spans in rows["open"]]))
+                anchor = low + np.concatenate([np.asarray(leads, dtype=np.int64) for leads in rows["leads"]])
+                stretch = np.repeat(np.arange(len(n)), n)
+                at = np.arange(len(stretch)) + (low - (np.cumsum(n) - n))[stretch]
+                number = (anchor[stretch] - at) // block
+                first = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (stretch[1:] != stretch[:-1])))
+                size = np.diff(np.append(first, len(at)))
+                shift = line.begin[owner]
+                begin = at + shift[stretch]
+                short = line.spans(begin, begin + window).astype(np.uint32).tobytes()
+                last = (anchor + shift)[stretch[first]] - number[first] * block  # where the last window of a whole block starts
+                core = line.spans(last, last - block + 1 + window)
+                content = line.spans(begin[first], begin[first] + size - 1 + window)
+                whose = owner[stretch[first]]
+                windows = np.array([short[4 * a : 4 * (a + k)] for a, k in zip(first.tolist(), size.tolist())], dtype=object)
+                yield settled(core, content, rank[whose], row_no[whose], (at[first] << 32) | size, keep_first, windows=windows)
+
+    def single(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The windows of open blocks."""
+        for part in parts:
+            done, rest = part[part["repeated"]], part[part["open"]]
+            yield repeated_pieces(done["row_no"].to_numpy(), done["span"].to_numpy())
+            if len(rest):
+                low, n = unpacked(rest["span"].to_numpy())
+                block_no = np.repeat(np.arange(len(n)), n)
+                at = np.arange(len(block_no)) + (low - (np.cumsum(n) - n))[block_no]
+                short = np.frombuffer(b"".join(rest["windows"]), dtype=np.uint32)
+                content = mix(rest["core"].to_numpy().view(np.uint64)[block_no] + mix(short.astype(np.uint64)))
+                yield settled(content, content, rest["rank"].to_numpy()[block_no], rest["row_no"].to_numpy()[block_no], (at << 32) | 1, keep_first)
+
+    ranked = ("row_no", F.coalesce("doc_id", F.lit(-(2**63))).alias("rank"), "text")  # a null doc_id comes first
+    found = compared(texts.select(*ranked).mapInPandas(cut, PIECE + ", lead long"), keep_first)
+    listed = found.groupBy("row_no").agg(
+        F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("repeated"),
+        F.collect_list(F.when(F.col("open"), F.col("span"))).alias("open"),
+        F.collect_list(F.when(F.col("open"), F.col("lead"))).alias("leads"),
+    )
+    blocks = texts.join(listed, "row_no").select(*ranked, "repeated", "open", "leads").mapInPandas(split, PIECE + ", windows binary")
+    singles = compared(blocks, keep_first).select("core", "rank", "row_no", "span", "windows", "repeated", "open").mapInPandas(single, PIECE)
+    return compared(singles, keep_first).where("repeated").groupBy("row_no").agg(F.collect_list("span").alias("runs"))
+
+
+def covered(runs: np.ndarray | None, length: int, window: int) -> np.ndarray:
+    """Which of ``length`` tokens lie in a window of the packed runs."""
     change = np.zeros(length + 1, dtype=np.int64)
     if runs is not None and len(runs):
-        low = np.array([r["low"] for r in runs], dtype=np.int64)
+        low, n = unpacked(np.asarray(runs, dtype=np.int64))
         np.add.at(change, low, 1)
-        np.add.at(change, low + np.array([r["n"] for r in runs], dtype=np.int64) - 1 + window, -1)
+        np.add.at(change, low + n - 1 + window, -1)
     return np.cumsum(change[:-1]) > 0
 
 
@@ -165,7 +234,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return rows_of_files(docs, F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10) -> DataFrame:
+def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10, block: int = 8) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also occur elsewhere, in the same text included.
 
     ``docs`` is a table of Parquet files (it is read several times).
@@ -175,7 +244,7 @@ def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10) -> Dat
     Returns doc_id, n_words, n_removed, text: the kept words joined by one space.
     """
     texts = _numbered(docs)
-    runs = repeated_windows(texts, word_tokens, window, gram, keep_first=False)
+    runs = repeated_windows(texts, word_tokens, window, gram, block, keep_first=False)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -190,7 +259,7 @@ def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10) -> Dat
     return texts.join(runs, "row_no", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
 
 
-def cut_repeated_bytes(docs: DataFrame, window: int = 100, gram: int = 24) -> DataFrame:
+def cut_repeated_bytes(docs: DataFrame, window: int = 100, gram: int = 24, block: int = 16) -> DataFrame:
     """Remove every byte that lies in a string of ``window`` bytes which also starts earlier: in a smaller doc_id, or before in the same text.
 
     ``docs`` is a table of Parquet files (it is read several times).
@@ -200,7 +269,7 @@ def cut_repeated_bytes(docs: DataFrame, window: int = 100, gram: int = 24) -> Da
     Returns doc_id, n_bytes, n_removed, n_spans (runs removed), content: the remaining bytes.
     """
     texts = _numbered(docs)
-    runs = repeated_windows(texts, byte_tokens, window, gram, keep_first=True)
+    runs = repeated_windows(texts, byte_tokens, window, gram, block, keep_first=True)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
