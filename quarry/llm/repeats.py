@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import rows_of_files, whole_text
@@ -81,9 +81,9 @@ def stretches(line: Line, window: int, gram: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(4)) + tuple(np.zeros(0, dtype=np.uint64) for _ in range(2))
     places = np.arange(n - gram + 1)
     grams = line.spans(places, places + gram)
-    bits = np.uint64(int(n).bit_length())
-    keys = ((mix(grams) >> bits) << bits) | places.astype(np.uint64)
-    anchor = (least_in_windows(keys, window - gram + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    low_half = np.uint64(0xFFFFFFFF)
+    keys = (mix(grams) & ~low_half) | places.astype(np.uint64)  # of equal hashes, the first
+    anchor = (least_in_windows(keys, window - gram + 1) & low_half).astype(np.int64)
     anchor, text = anchor[start], text[start]
     first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
     count = np.diff(np.append(first, len(start)))
@@ -152,6 +152,27 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return (low[first] << 32) | (end[np.append(first[1:], len(low)) - 1] - low[first])
 
 
+def joined(lists: pd.Series) -> np.ndarray:
+    return np.concatenate([np.asarray(values, dtype=np.int64) for values in lists])
+
+
+def known_pieces(rows: pd.DataFrame) -> pd.DataFrame:
+    """What is known to be repeated in each text, as few pieces."""
+    runs = [merged(np.asarray(spans, dtype=np.int64)) for spans in rows["repeated"]]
+    return repeated_pieces(np.repeat(rows["row_no"].to_numpy(), [len(r) for r in runs]), np.concatenate(runs))
+
+
+def open_pieces(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first window, windows) of the open pieces."""
+    return np.repeat(np.arange(len(rows)), [len(spans) for spans in rows["open"]]), *unpacked(joined(rows["open"]))
+
+
+def each_window(low: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(piece, place) of every window of the pieces."""
+    piece = np.repeat(np.arange(len(n)), n)
+    return piece, np.arange(len(piece)) + (low - (np.cumsum(n) - n))[piece]
+
+
 def repeated_windows(texts: DataFrame, tokens: Tokens, window: int, gram: int, block: int, keep_first: bool) -> DataFrame:
     """row_no, runs: for each text the runs (packed: first window, windows) of its windows that occur elsewhere too.
 
@@ -169,55 +190,48 @@ def repeated_windows(texts: DataFrame, tokens: Tokens, window: int, gram: int, b
                 yield settled(grams, content, rank, row_no, (low << 32) | n, keep_first, lead=pd.array(lead, dtype="Int64"))
 
     def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The blocks of open stretches, each with short hashes of its windows."""
+        """The blocks of open stretches."""
         for part in parts:
             for rows, line in _lines(part, tokens):
                 row_no, rank = rows["row_no"].to_numpy(), rows["rank"].to_numpy()
-                runs = [merged(np.asarray(spans, dtype=np.int64)) for spans in rows["repeated"]]
-                yield repeated_pieces(np.repeat(row_no, [len(r) for r in runs]), np.concatenate(runs)).assign(windows=None)
-                owner = np.repeat(np.arange(len(rows)), [len(spans) for spans in rows["open"]])
-                if not len(owner):
-                    continue
-                low, n = unpacked(np.concatenate([np.asarray(spans, dtype=np.int64) for spans in rows["open"]]))
-                anchor = low + np.concatenate([np.asarray(leads, dtype=np.int64) for leads in rows["leads"]])
-                stretch = np.repeat(np.arange(len(n)), n)
-                at = np.arange(len(stretch)) + (low - (np.cumsum(n) - n))[stretch]
+                yield known_pieces(rows)
+                owner, low, n = open_pieces(rows)
+                anchor = low + joined(rows["leads"])
+                stretch, at = each_window(low, n)
                 number = (anchor[stretch] - at) // block
-                first = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (stretch[1:] != stretch[:-1])))
+                first = np.flatnonzero(np.append(len(at) > 0, (number[1:] != number[:-1]) | (stretch[1:] != stretch[:-1])))
                 size = np.diff(np.append(first, len(at)))
-                shift = line.begin[owner]
-                begin = at + shift[stretch]
-                short = line.spans(begin, begin + window).astype(np.uint32).tobytes()
-                last = (anchor + shift)[stretch[first]] - number[first] * block  # where the last window of a whole block starts
+                stretch, at = stretch[first], at[first]
+                whose = owner[stretch]
+                begin = at + line.begin[whose]
+                last = anchor[stretch] + line.begin[whose] - number[first] * block  # where the last window of a whole block starts
                 core = line.spans(last, last - block + 1 + window)
-                content = line.spans(begin[first], begin[first] + size - 1 + window)
-                whose = owner[stretch[first]]
-                windows = np.array([short[4 * a : 4 * (a + k)] for a, k in zip(first.tolist(), size.tolist())], dtype=object)
-                yield settled(core, content, rank[whose], row_no[whose], (at[first] << 32) | size, keep_first, windows=windows)
+                yield settled(core, line.spans(begin, begin + size - 1 + window), rank[whose], row_no[whose], (at << 32) | size, keep_first)
 
     def single(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The windows of open blocks."""
         for part in parts:
-            done, rest = part[part["repeated"]], part[part["open"]]
-            yield repeated_pieces(done["row_no"].to_numpy(), done["span"].to_numpy())
-            if len(rest):
-                low, n = unpacked(rest["span"].to_numpy())
-                block_no = np.repeat(np.arange(len(n)), n)
-                at = np.arange(len(block_no)) + (low - (np.cumsum(n) - n))[block_no]
-                short = np.frombuffer(b"".join(rest["windows"]), dtype=np.uint32)
-                content = mix(rest["core"].to_numpy().view(np.uint64)[block_no] + mix(short.astype(np.uint64)))
-                yield settled(content, content, rest["rank"].to_numpy()[block_no], rest["row_no"].to_numpy()[block_no], (at << 32) | 1, keep_first)
+            for rows, line in _lines(part, tokens):
+                yield known_pieces(rows)
+                owner, low, n = open_pieces(rows)
+                piece, at = each_window(low, n)
+                whose = owner[piece]
+                begin = at + line.begin[whose]
+                content = line.spans(begin, begin + window)
+                yield settled(content, content, rows["rank"].to_numpy()[whose], rows["row_no"].to_numpy()[whose], (at << 32) | 1, keep_first)
+
+    def with_texts(found: DataFrame, *more: Column) -> DataFrame:
+        """Each text with its repeated and its open pieces."""
+        spans = [F.collect_list(F.when(F.col(name), F.col("span"))).alias(name) for name in ("repeated", "open")]
+        listed = found.groupBy("row_no").agg(*spans, *more)
+        return texts.join(listed, "row_no").select(*ranked, *listed.columns[1:])
 
     ranked = ("row_no", F.coalesce("doc_id", F.lit(-(2**63))).alias("rank"), "text")  # a null doc_id comes first
     found = compared(texts.select(*ranked).mapInPandas(cut, PIECE + ", lead long"), keep_first)
-    listed = found.groupBy("row_no").agg(
-        F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("repeated"),
-        F.collect_list(F.when(F.col("open"), F.col("span"))).alias("open"),
-        F.collect_list(F.when(F.col("open"), F.col("lead"))).alias("leads"),
-    )
-    blocks = texts.join(listed, "row_no").select(*ranked, "repeated", "open", "leads").mapInPandas(split, PIECE + ", windows binary")
-    singles = compared(blocks, keep_first).select("core", "rank", "row_no", "span", "windows", "repeated", "open").mapInPandas(single, PIECE)
-    return compared(singles, keep_first).where("repeated").groupBy("row_no").agg(F.collect_list("span").alias("runs"))
+    leads = F.collect_list(F.when(F.col("open"), F.col("lead"))).alias("leads")
+    found = compared(with_texts(found, leads).mapInPandas(split, PIECE), keep_first)
+    found = compared(with_texts(found).mapInPandas(single, PIECE), keep_first)
+    return found.where("repeated").groupBy("row_no").agg(F.collect_list("span").alias("runs"))
 
 
 def covered(runs: np.ndarray | None, length: int, window: int) -> np.ndarray:
@@ -231,7 +245,9 @@ def covered(runs: np.ndarray | None, length: int, window: int) -> np.ndarray:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return rows_of_files(docs, F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    texts = rows_of_files(docs, F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    # a number that can't be null needs no filter before a join, so all joins use one shuffle of the texts
+    return texts.withColumn("row_no", F.coalesce("row_no", F.lit(0)))
 
 
 def cut_repeated_words(docs: DataFrame, window: int = 35, gram: int = 10, block: int = 8) -> DataFrame:
