@@ -46,6 +46,9 @@ LABELLED_BLOCKS = (
     (0, 0, 70, 0.00, 8, 0.00, 55, 0.00, 1), (0, 0, 55, 0.05, 70, 0.00, 30, 0.00, 1), (0, 0, 30, 0.00, 55, 0.05, 5, 0.50, 1), (0, 0, 12, 0.00, 70, 0.00, 55, 0.00, 1),
     (0, 0, 8, 0.00, 3, 1.00, 70, 0.00, 1), (0, 0, 25, 0.10, 40, 0.00, 40, 0.00, 1), (0, 0, 2, 0.50, 3, 1.00, 4, 1.00, 0), (0, 0, 5, 0.00, 2, 1.00, 3, 0.70, 0),
     (0, 0, 6, 0.80, 30, 0.00, 5, 1.00, 0), (0, 0, 20, 0.90, 4, 1.00, 9, 1.00, 0), (0, 0, 4, 0.00, 5, 0.50, 0, 0.00, 0), (0, 0, 7, 0.00, 0, 0.00, 2, 1.00, 0),
+    (0, 0, 60, 0.00, 0, 0.00, 0, 0.00, 1), (0, 0, 80, 0.02, 50, 0.00, 0, 0.00, 1), (0, 0, 55, 0.00, 40, 0.00, 3, 0.00, 1), (0, 0, 40, 0.00, 60, 0.00, 2, 1.00, 1),
+    (0, 0, 3, 0.00, 45, 0.00, 70, 0.00, 1), (0, 0, 25, 0.00, 3, 0.00, 0, 0.00, 1), (0, 0, 3, 0.00, 4, 0.00, 2, 1.00, 0), (0, 0, 6, 0.00, 40, 0.00, 0, 0.00, 0),
+    (0, 0, 3, 0.00, 0, 0.00, 41, 0.00, 1), (0, 0, 4, 0.00, 12, 0.00, 30, 0.00, 1), (0, 0, 3, 0.00, 30, 0.00, 35, 0.00, 1), (0, 0, 5, 0.00, 60, 0.00, 3, 0.50, 0),
 )
 
 
@@ -61,7 +64,7 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, int, bool]] = []  # element, in an aside (1: by class name or id only, 2: by element or role), in the main element
+        self.open: list[tuple[str, int, bool]] = []  # element, in an aside (1: by class name or id, or in a form, 2: by element or role), in the main element
         self.text: list[str] = []
         self.linked = self.links = self.silent = 0
 
@@ -90,10 +93,12 @@ class BlockReader(HTMLParser):
             return
         _, aside, main = self.open[-1] if self.open else ("", 0, False)
         named = any(names_aside(value or "") for name, value in attrs if name in ("class", "id"))
-        given, plain = dict(attrs), tag not in MAIN and tag != "body"
+        given, plain = dict(attrs), tag not in MAIN and tag not in ("html", "body") and not (tag == "header" and main)
         if tag in MAIN and aside == 1 and not main and not named:  # the name was that of a wrapper around the main text
             aside = 0
-        if tag in ASIDE or (tag == "header" and not main) or "hidden" in given or (plain and names_aside(given.get("role") or "")):
+        if tag == "form":  # some frameworks wrap the whole page in one
+            aside = max(aside, 1)
+        elif tag in ASIDE or (tag == "header" and not main) or "hidden" in given or (plain and names_aside(given.get("role") or "")):
             aside = 2
         elif named and plain:
             aside = max(aside, 1)
