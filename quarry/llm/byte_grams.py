@@ -54,7 +54,7 @@ def sums(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def count_grams(docs: DataFrame, size: int, lower: bool = False, wanted: Callable[..., np.ndarray] | None = None) -> DataFrame:
-    """kind, gram, n over all rows of ``docs`` (kind int, text string without nulls).
+    """kind, gram, n over all rows of ``docs`` (kind long, text string without nulls).
 
     ``wanted`` (kind, grams, begin, end) may leave texts out of the count.
     """
@@ -74,7 +74,7 @@ def count_grams(docs: DataFrame, size: int, lower: bool = False, wanted: Callabl
                     at, found = distinct(grams[np.cumsum(inside[:-1]) > 0])
                     yield pd.DataFrame({"kind": kind, "gram": found.astype(np.int64), "n": np.bincount(at)})
 
-    return docs.select("kind", "text").mapInPandas(count, "kind int, gram long, n long").groupBy("kind", "gram").agg(F.sum("n").alias("n"))
+    return docs.select("kind", "text").mapInPandas(count, "kind long, gram long, n long").groupBy("kind", "gram").agg(F.sum("n").alias("n"))
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
