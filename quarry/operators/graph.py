@@ -4,9 +4,8 @@ Characters are linked through the episodes they share.  Components and
 centrality are computed on the bipartite (episode, character) graph, so the
 character-to-character edges - quadratic in a large cast - are never built:
 one step of propagation is "character -> episode" then "episode -> character",
-each a join plus a partial aggregation.  Per-episode tables have one row per
-episode and are broadcast after a size check, so a hot episode is never
-gathered into one task.
+each a join plus a partial aggregation.  Centrality joins tables that lie
+partitioned by the joined column, so that no step passes through the driver.
 """
 
 from __future__ import annotations
@@ -114,10 +113,14 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6)
     distribution of the plain weighted walk, which is close to the fixed
     point; it iterates until the largest relative change of a score is below
     ``tol``.
+
+    The edges are kept twice, partitioned by id and by episode, so an iteration
+    shuffles only sums.  Broadcasting the scores instead would send a table of
+    all characters to the driver in every iteration.
     """
     edges = appearances.select("episode", "id").distinct()
     sizes = edges.groupBy("episode").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2)
-    linked = edges.join(sizes, "episode")
+    linked = edges.join(sizes.hint("shuffle_hash"), "episode")
     nodes = linked.groupBy("id").agg(
         F.count(F.lit(1)).alias("deg"), F.sum(F.col("c") - 1).alias("w")
     )
@@ -128,13 +131,15 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6)
         return nodes.select("id", F.lit(0.0).alias("score"))
     total_w = nodes.agg(F.sum("w")).first()[0]
     start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("w") / F.lit(float(total_w))
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_id, by_episode = (linked.repartition(partitions, key).persist() for key in ("id", "episode"))
     scores = nodes.select("id", "deg", "w", start.alias("r"))
     step, cached = 0, []
     while True:
         x = scores.select("id", (F.col("r") / F.col("w")).alias("x"))
-        per_episode = linked.join(x, "id").groupBy("episode").agg(F.sum("x").alias("s"))
-        y = linked.join(per_episode, "episode").groupBy("id").agg(F.sum("s").alias("y"))
-        nxt = scores.join(y, "id").select(
+        per_episode = by_id.join(x.hint("shuffle_hash"), "id").groupBy("episode").agg(F.sum("x").alias("s"))
+        y = by_episode.join(per_episode.hint("shuffle_hash"), "episode").groupBy("id").agg(F.sum("s").alias("y"))
+        nxt = scores.join(y.hint("shuffle_hash"), "id").select(
             "id", "deg", "w",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("y") - F.col("deg") * F.col("r") / F.col("w")))
             .alias("r"),
@@ -147,7 +152,7 @@ def centrality(appearances: DataFrame, damping: float = 0.85, tol: float = 1e-6)
         scores = nxt.select("id", "deg", "w", "r")
         if change is None or change < tol or not math.isfinite(change):
             result = cut_lineage(scores.select("id", F.col("r").alias("score")))
-            for old in cached:
+            for old in [by_id, by_episode, *cached]:
                 old.unpersist()
             return result
         if step % CHECKPOINT_EVERY == 0:

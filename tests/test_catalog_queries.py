@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from quarry.operators.graph import centrality
 from quarry.runs import catalog as R
 from quarry.runs import catalog_sql as Q
 from tests.oracle import assert_same
@@ -65,6 +66,15 @@ def test_components_match_union_find(spark, sf001):
     assert got == expected
 
 
+def test_centrality_sends_no_table_through_the_driver(spark):
+    appearances = spark.createDataFrame([(i, e) for i in range(40) for e in (f"e{i % 7}", f"e{i % 4}", "all")], "id long, episode string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        assert abs(sum(r.score for r in centrality(appearances).collect()) - 1) < 1e-4
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_centrality_is_the_fixed_point(spark, sf001):
     app = R.episode_appearances(spark, sf001).collect()
     weights = defaultdict(lambda: defaultdict(int))
