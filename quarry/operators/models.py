@@ -7,6 +7,9 @@
 * reading_clusters: k-means regimes over standardised measure profiles;
 * temp_forecast: next-hour average temperature per sensor from lagged
   hourly averages, with a held-out comparison against "same as last hour".
+
+Fitting and scoring read their rows many times, so what they read is stored
+first; readings are usually decoded from messages, which costs far more.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timecols import utc_hour
 from quarry.operators.telemetry import is_hot
+from quarry.session import cut_lineage
 
 REGRESSION_TERMS = ["co", "humidity", "lpg", "smoke", "light", "motion"]
 
@@ -116,7 +120,7 @@ def temp_forecast(readings: DataFrame, lags: int = 3, holdout_hours: int = 48) -
     """
     from pyspark.ml.regression import LinearRegression
 
-    series = hourly_series(readings, lags)
+    series = cut_lineage(hourly_series(readings, lags))
     cols = [f"lag{i}" for i in range(1, lags + 1)]
     complete = series.dropna(subset=cols)
     end = complete.agg(F.max("hour")).first()[0]

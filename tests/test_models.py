@@ -1,9 +1,13 @@
 """Models: exact OLS against numpy, held-out quality for the classifier and forecast, cluster laws."""
 
 import math
+from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators import models
 from quarry.runs import telemetry as R
 
 
@@ -44,3 +48,19 @@ def test_forecast_one_row_per_sensor(spark, sf001):
     assert {r.sensor for r in f} <= sensors and len(f) == len({r.sensor for r in f})
     assert all(math.isfinite(r.forecast_temp) for r in f)
     assert math.isfinite(f[0].model_mae) and math.isfinite(f[0].naive_mae)
+
+
+@pytest.mark.parametrize("fit", [models.temp_forecast])
+def test_readings_are_read_once(spark, fit):
+    """Each reading passes through this function when it is read; how often it does is counted."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(temp):
+        read.add(1)
+        return temp
+
+    start = datetime(2024, 6, 3)
+    rows = [(i, f"s{i % 3}", start + timedelta(minutes=20 * i), *(float(i * k % 11) for k in (2, 3, 5, 7)), i % 2 == 0, i % 5 == 0, 20.0 + i * 7 % 13) for i in range(600)]
+    readings = spark.createDataFrame(rows, "message_id long, sensor string, event_ts timestamp, co double, humidity double, lpg double, smoke double, light boolean, motion boolean, temp double")
+    assert fit(readings.withColumn("temp", F.udf(count, "double")("temp"))).collect()
+    assert read.value == 600
