@@ -88,7 +88,7 @@ def reading_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFram
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    data = readings.select("message_id", "sensor", "event_ts", *cols)
+    data = cut_lineage(readings.select("message_id", "sensor", "event_ts", *cols))
     model = pipeline.fit(data)
     return model.transform(data).select("message_id", "sensor", "event_ts", *cols,
                                         F.col("cluster").cast("int").alias("cluster"))
