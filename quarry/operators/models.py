@@ -57,9 +57,8 @@ def hot_reading_classifier(readings: DataFrame, threshold: float = 26.0) -> Data
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     cols = ["co", "humidity", "lpg", "smoke", "light", "motion"]
-    data = _features(readings, cols).select(
-        "message_id", "features", is_hot("temp", threshold).cast("double").alias("label")
-    )
+    stored = cut_lineage(readings.select("message_id", *cols, is_hot("temp", threshold).cast("double").alias("label")))
+    data = _features(stored, cols).select("message_id", "features", "label")
     train, test = data.where(~_holdout()), data.where(_holdout())
     model = LogisticRegression(maxIter=100, regParam=0.0, standardization=True).fit(train)
     scored = model.transform(test)

@@ -50,7 +50,7 @@ def test_forecast_one_row_per_sensor(spark, sf001):
     assert math.isfinite(f[0].model_mae) and math.isfinite(f[0].naive_mae)
 
 
-@pytest.mark.parametrize("fit", [models.temp_forecast, models.reading_clusters])
+@pytest.mark.parametrize("fit", [models.temp_forecast, models.reading_clusters, models.hot_reading_classifier])
 def test_readings_are_read_once(spark, fit):
     """Each reading passes through this function when it is read; how often it does is counted."""
     read = spark.sparkContext.accumulator(0)
