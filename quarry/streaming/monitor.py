@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quarry.operators.messages import check_messages
+from quarry.operators.messages import check_messages, valid_messages
 from quarry.operators.telemetry import is_hot
 from quarry.schemas import RAW_TABLE_FIELDS
 from quarry.streaming.named_tables import append_to_table
@@ -50,7 +50,7 @@ class MonitorPaths:
 
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Valid readings of a message stream, with event_ts from the payload time."""
-    return check_messages(stream).where(F.col("error").isNull())
+    return valid_messages(stream)
 
 
 def _append(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from quarry.operators.messages import check_messages
+from quarry.operators.messages import check_messages, decode_readings
 from quarry.operators.pages import check_fetches
 from quarry.plans.archive import archive_readings, read_quarantine
 
@@ -35,3 +35,10 @@ def test_a_page_body_is_one_object(spark):
     bodies = ['{"results":[]}', ' {"results":[1]}\n', '{"results":[]}}', '{"results":[]}{"results":[]}', '{"results":[]},{"results":[]}', '{"results":[1]} junk }', '{"results":[1]}] junk }', '[{"results":[]}]']
     pages = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id long, status_code int, body string")
     assert [r.usable for r in check_fetches(pages).orderBy("fetch_id").collect()] == [True, True] + [False] * 6
+
+
+def test_payloads_are_parsed_once(spark):
+    """A filter on valid payloads must not write the parse out again for each of its uses."""
+    decoded = decode_readings(messages(spark, GOOD, "{}", GOOD.replace("20.5", "1e400"), GOOD.replace("20.5", "null")))
+    assert decoded._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+    assert [r.message_id for r in decoded.collect()] == [0]
