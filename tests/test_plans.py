@@ -39,3 +39,10 @@ def test_sensor_filter_reaches_the_scan(spark, sf001):
 def test_window_aggregates_reduce_before_the_shuffle(spark, sf001):
     plan = _plan(T.tumbling_averages(M.dedupe_readings(_messages(spark, sf001))))
     assert "partial_avg" in plan and "partial_count" in plan
+
+
+def test_a_payload_is_decoded_in_one_call(spark, sf001):
+    for df in (M.decode_readings(_messages(spark, sf001)), M.check_messages(_messages(spark, sf001)).where("error is null").select("temp")):
+        generated = [ln for ln in _plan(df).split("\n") if "Generate explode" in ln]
+        assert sum(ln.count("try_variant_get") for ln in generated) == 1
+    assert _plan(M.decode_readings(_messages(spark, sf001))).count("try_variant_get") == 1
