@@ -70,12 +70,17 @@ def read_csv_lines_stream(spark: SparkSession, root: str, glob: str = "*.csv",
 
 
 def _parse(numbered: DataFrame, root: str) -> DataFrame:
-    """(path, line_no, line) -> source_file relative to ``root``, line_no and the nine CSV fields."""
+    """(path, line_no, line) -> source_file relative to ``root``, line_no and the nine CSV fields.
+
+    The parse is exploded from a list of one.  Otherwise Spark would move a
+    filter on the fields below it, and write the parse out again for each of
+    their uses.
+    """
     root_path = _strip_scheme(root).rstrip("/")
     parsed = numbered.select(
         F.regexp_replace(F.col("path"), r"^.*?\Q" + root_path + r"\E/", "").alias("source_file"),
         F.col("line_no").cast("long").alias("line_no"),
-        F.from_csv(F.regexp_replace("line", r"\r\z", ""), TELEMETRY_CSV.simpleString(), _CSV_OPTIONS).alias("f"),
+        F.explode(F.array(F.from_csv(F.regexp_replace("line", r"\r\z", ""), TELEMETRY_CSV.simpleString(), _CSV_OPTIONS))).alias("f"),
     )
     return parsed.select("source_file", "line_no", *[F.col("f")[c].alias(c) for c in CSV_FIELDS])
 

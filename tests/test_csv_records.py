@@ -62,3 +62,11 @@ def test_a_file_with_only_its_header_has_a_summary_row(spark):
     lines = spark.createDataFrame([header], "source_file string, line_no long, " + ", ".join(f"{c} string" for c in CSV_FIELDS))
     assert [tuple(r) for r in csv_file_summary(lines).collect()] == [("a.csv", 0, 0, 0, 0, None, None)]
     assert csv_file_summary(lines.where(F.lit(False))).count() == 0
+
+
+def test_a_record_is_parsed_once_for_all_uses_of_its_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ts,device\n1.5,x\n", encoding="utf-8")
+    lines = read_csv_lines(spark, str(tmp_path)).where("ts is not null and sensor is not null and line_no > 1")
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == plan.count("Union") == 1
+    assert [(r.ts, r.sensor) for r in lines.collect()] == [("1.5", "x")]
