@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept; its result is written
 as Parquet and read again, so a failure repeats one stage at most and no plan
-grows long.  The last stage returns the encoded documents.
+grows long.  The shuffle files of a stage, which hold whole texts, are deleted
+when it ends, so that they don't fill the disks of the next.  The last stage returns the encoded documents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, kneser_ney, near_dedup, pieces, source_mix
 from quarry.llm.columns import free_name, rows_of_files
-from quarry.session import new_work_dir
+from quarry.session import drop_shuffles_early, new_work_dir
 from quarry.sources.tables import read_table
 
 
@@ -26,21 +27,25 @@ def _rows(docs: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
+    drop_shuffles_early(spark)
     return _rows(docs, kneser_ney.check_quality(docs).where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
+    drop_shuffles_early(spark)
     return exact_dedup.drop_exact_copies(docs, exact_dedup.new_index(spark))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingle sets are linked by a similarity of 0.8 or more, and all without words."""
+    drop_shuffles_early(spark)
     return _rows(docs, near_dedup.keep_one(near_dedup.near_duplicates(docs, width=5, percent=80)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
+    drop_shuffles_early(spark)
     return _rows(docs, source_mix.whole_copies(source_mix.mix_sources(docs)))
 
 
