@@ -194,6 +194,38 @@ def test_probabilities_after_a_context_add_up_to_one():
         assert kneser_ney.probabilities(levels, after).sum() == pytest.approx(1)
 
 
+def test_texts_are_rated_by_the_other_half(spark, tmp_path):
+    halves = [["the cat sat on the mat", "a cat ate the rat"], ["the rat sat", "on a mat the cat ate"]]
+    counts, size = [], 5
+    for texts in halves:
+        grams, begin, end = packed(texts, size)
+        counts.append(Counter(np.concatenate([grams[b:e] for b, e in zip(begin, end)]).tolist()))
+    every = sorted(counts[0] | counts[1])
+    table = spark.createDataFrame([(7, g, counts[0][g], counts[1][g]) for g in every], "kind long, gram long, n_0 long, n_1 long")
+    got = {r.gram: (r.p_0, r.p_1) for r in kneser_ney.rate_grams(table, size, str(tmp_path / "counts")).collect()}
+    for half, other in ((0, 1), (1, 0)):
+        grams, n = (np.array(a) for a in zip(*counts[other].items()))
+        levels = kneser_ney.levels_of(grams.astype(np.uint64), n, size)
+        assert [got[g][half] for g in every] == pytest.approx(kneser_ney.probabilities(levels, np.array(every, dtype=np.uint64)).tolist())
+
+
+def test_usual_letters_do_not_make_usual_words(spark, tmp_path):
+    # made-up documents: the last one has the three-letter runs of the others, but none of their words
+    rng = np.random.default_rng(5)
+    words = np.array(["".join(rng.choice(list("etaoinshrdlu"), rng.integers(4, 9))) for _ in range(150)])
+    texts = [" ".join(rng.choice(words, n)) for n in rng.integers(150, 300, 300)]
+    after = {}
+    for a, b, c in zip(*(" ".join(texts)[i:] for i in range(3))):
+        after.setdefault(a + b, []).append(c)
+    noise = texts[0][:2]
+    while len(noise) < 3000:
+        noise += str(rng.choice(after[noise[-2:]]))
+    path = str(tmp_path / "table")
+    spark.createDataFrame([(i, t, "en") for i, t in enumerate([*texts, noise])], "doc_id long, text string, lang string").write.parquet(path)
+    kept = {r.doc_id for r in kneser_ney.check_quality(spark.read.parquet(path)).where("kept").collect()}
+    assert len(kept) > 295 and 300 not in kept
+
+
 def test_each_language_has_its_own_band(spark, tmp_path, monkeypatch):
     # made-up documents: one language in a hundred, and noise in it that is written with the letters of the other
     rng = np.random.default_rng(4)
